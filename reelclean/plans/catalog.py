@@ -67,16 +67,24 @@ def film_key(record: Column) -> Column:
     return text.extract_key(variant_string(raw(record, R.LINK_KEY)))
 
 
-def keyed_films(spark: SparkSession, tables_dir: str, keep_text: bool = False) -> DataFrame:
+def keyed_films_from(pages: DataFrame, keep_text: bool = False) -> DataFrame:
     """Film records with ``imdb_id``, before deduplication."""
-    parsed = parse_pages(tables.pages(spark, tables_dir), keep_text=keep_text)
+    parsed = parse_pages(pages, keep_text=keep_text)
     films = film_records(parsed.records)
     return films.withColumn("imdb_id", film_key(F.col("record")))
 
 
-def kept_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyed_films(spark: SparkSession, tables_dir: str, keep_text: bool = False) -> DataFrame:
+    return keyed_films_from(tables.pages(spark, tables_dir), keep_text=keep_text)
+
+
+def kept_films_from(pages: DataFrame) -> DataFrame:
     """The first film record per ``imdb_id`` in page order (null keys are one group)."""
-    return keep_first(keyed_films(spark, tables_dir), ["imdb_id"], ["page_seq"])
+    return keep_first(keyed_films_from(pages), ["imdb_id"], ["page_seq"])
+
+
+def kept_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kept_films_from(tables.pages(spark, tables_dir))
 
 
 def box_office_text(record: Column) -> Column:
@@ -126,8 +134,13 @@ def clean_films(films: DataFrame) -> DataFrame:
     )
 
 
+def clean_catalog_from(pages: DataFrame) -> DataFrame:
+    """The cleaned catalog built from a pages table."""
+    return clean_films(kept_films_from(pages))
+
+
 def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_films(kept_films(spark, tables_dir))
+    return clean_catalog_from(tables.pages(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- registered jobs

@@ -126,3 +126,25 @@ def metadata_cardinality_profile(spark: SparkSession, tables_dir: str) -> DataFr
 def metadata_sample(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 17) -> DataFrame:
     """A small uniform random sample of raw metadata rows, repeatable for a seed."""
     return sample_rows(tables.metadata(spark, tables_dir), n, seed)
+
+
+def metadata_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata ids linked through shared film keys, with each component's size.
+
+    Ids and film keys form a bipartite graph (one link per row); each id
+    gets the smallest id of its connected component, plus the number of
+    distinct ids and film keys in that component.
+    """
+    from reelclean.operators.graph import bipartite_components
+
+    links = (
+        clean_metadata(spark, tables_dir)
+        .where(F.col("id").isNotNull() & F.col("imdb_id").isNotNull())
+        .select("id", "imdb_id")
+        .distinct()
+    )
+    comp = bipartite_components(links, "id", "imdb_id")
+    sizes = links.join(comp, "id").groupBy("component").agg(
+        F.count_distinct("id").alias("ids"), F.count_distinct("imdb_id").alias("imdb_ids")
+    )
+    return comp.join(sizes, "component").select("id", "component", "ids", "imdb_ids")

@@ -94,6 +94,12 @@ def reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies_from_join(kept_join_rows(spark, tables_dir))
 
 
+def reconcile_frames(pages: DataFrame, raw_metadata: DataFrame) -> DataFrame:
+    """The movies table from a pages table and a raw metadata table."""
+    joined = join_sources(catalog.clean_catalog_from(pages), metadata.type_metadata(raw_metadata))
+    return movies_from_join(drop_where(joined, bad_match(joined)))
+
+
 # ---------------------------------------------------------------- registered jobs
 
 
