@@ -114,9 +114,15 @@ def alt_titles(record: Column) -> Column:
 
 
 def clean_films(films: DataFrame) -> DataFrame:
-    """Typed catalog columns for film records that already carry ``imdb_id``."""
+    """Typed catalog columns for film records that already carry ``imdb_id``.
+
+    Two projections: the first pulls each field out of the record map once
+    (text and list columns), the second parses the texts.  Keeping them
+    apart lets each regular expression read a plain string column instead
+    of re-evaluating the map lookups inside every match.
+    """
     m = F.col("record")
-    return films.select(
+    fields = films.select(
         "imdb_id",
         "page_seq",
         variant_string(raw(m, "title")).alias("title"),
@@ -126,12 +132,25 @@ def clean_films(films: DataFrame) -> DataFrame:
             variant_string_list(canonical(m, key)).alias(name)
             for name, key in R.LIST_FIELDS.items()
         ],
-        text.parse_money(box_office_text(m))["amount"].alias("box_office"),
-        text.parse_money(budget_text(m))["amount"].alias("budget"),
-        text.parse_release_date(release_text(m))["release_date"].alias("release_date"),
-        text.parse_running_time(running_text(m))["minutes"].alias("running_time"),
+        box_office_text(m).alias("_box_office"),
+        budget_text(m).alias("_budget"),
+        release_text(m).alias("_release"),
+        running_text(m).alias("_running"),
         alt_titles(m).alias("alt_titles"),
     )
+    return fields.select(
+        "imdb_id",
+        "page_seq",
+        "title",
+        "url",
+        "imdb_link",
+        *R.LIST_FIELDS.keys(),
+        text.parse_money(F.col("_box_office"))["amount"].alias("box_office"),
+        text.parse_money(F.col("_budget"))["amount"].alias("budget"),
+        text.parse_release_date(F.col("_release"))["release_date"].alias("release_date"),
+        text.parse_running_time(F.col("_running"))["minutes"].alias("running_time"),
+        "alt_titles",
+    )
 
 
 def clean_catalog_from(pages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -52,7 +52,7 @@ def _create(df: DataFrame, name: str, fmt: str, max_batch_rows: int | None) -> N
     spark = df.sparkSession
     try:
         _writer(df, max_batch_rows).format(fmt).saveAsTable(name)
-    except AnalysisException as e:
+    except PySparkException as e:
         if "LOCATION_ALREADY_EXISTS" not in str(e):
             raise
         location = _default_location(spark, name)
