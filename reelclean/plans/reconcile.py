@@ -199,31 +199,38 @@ def source_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: rows per source, joined, bad matches, movies and unmatched on each side.
 
-    Each count is a scalar subquery over the same lazily built plans; the
-    catalog and metadata sides are small relative to ratings, and adaptive
-    execution reuses identical exchanges across the subqueries.
+    Three one-row aggregations, each a scalar subquery: catalog rows with
+    their match flag, metadata rows with theirs, and join rows with their
+    bad-match flag.  Key sides are reduced to distinct keys before the
+    semi-joins.
     """
     cat = catalog.clean_catalog(spark, tables_dir)
     meta = metadata.clean_metadata(spark, tables_dir)
     joined = join_sources(cat, meta)
+    cat_keys = cat.select(F.col("imdb_id").alias("k")).distinct()
+    meta_keys = meta.select(F.col("imdb_id").alias("k")).distinct()
 
-    def n(df: DataFrame) -> Column:
-        return df.agg(F.count(F.lit(1))).scalar()
-
-    cat_keys = cat.select(F.col("imdb_id").alias("k"))
-    meta_keys = meta.select(F.col("imdb_id").alias("k"))
-    cat_unmatched = cat_keys.join(meta_keys.distinct(), cat_keys["k"].eqNullSafe(meta_keys.distinct()["k"]), "left_anti")
-    md = cat_keys.distinct()
-    meta_unmatched = meta_keys.join(md, meta_keys["k"].eqNullSafe(md["k"]), "left_anti")
-    bad = rows_where(joined, bad_match(joined))
+    def matched(side: DataFrame, other_keys: DataFrame) -> Column:
+        flagged = side.join(
+            other_keys.withColumn("_hit", F.lit(True)), side["imdb_id"].eqNullSafe(other_keys["k"]), "left"
+        )
+        return flagged.agg(
+            F.struct(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_hit").isNull()).alias("unmatched"))
+        ).scalar()
+
+    c = matched(cat.select("imdb_id"), meta_keys)
+    m = matched(meta.select("imdb_id"), cat_keys)
+    j = joined.agg(
+        F.struct(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(bad_match(joined), F.lit(False))).alias("bad"))
+    ).scalar()
     return spark.range(1).select(
-        n(cat).alias("catalog_rows"),
-        n(meta).alias("metadata_rows"),
-        n(joined).alias("joined_rows"),
-        n(bad).alias("bad_matches"),
-        (n(joined) - n(bad)).alias("movies_rows"),
-        n(cat_unmatched).alias("catalog_unmatched"),
-        n(meta_unmatched).alias("metadata_unmatched"),
+        c["rows"].alias("catalog_rows"),
+        m["rows"].alias("metadata_rows"),
+        j["rows"].alias("joined_rows"),
+        j["bad"].alias("bad_matches"),
+        (j["rows"] - j["bad"]).alias("movies_rows"),
+        c["unmatched"].alias("catalog_unmatched"),
+        m["unmatched"].alias("metadata_unmatched"),
     )
 
 
