@@ -8,7 +8,7 @@ aggregation whose first shuffle is on (key, distinct value), which spreads
 a hot key over many tasks.  Joins to film tables happen after ratings have
 been reduced to one row per film.
 
-Each job's reference SQL (DuckDB dialect, over tables registered under
+Each job's expected-result SQL (DuckDB dialect, over tables registered under
 their names) sits beside it as a constant; the tests compare the two.
 """
 
