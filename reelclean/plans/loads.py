@@ -6,6 +6,7 @@ or, for the end-to-end run, optionally in a JDBC database.
 
 from __future__ import annotations
 
+import calendar
 import math
 
 from pyspark.errors import AnalysisException
@@ -94,14 +95,17 @@ def resumable_load(
     table: str,
     stage: str,
     max_batch_rows: int = store.MAX_BATCH_ROWS,
-    max_batches_this_run: int | None = None,
+    max_jobs: int = 16,
+    max_jobs_this_run: int | None = None,
 ) -> DataFrame:
     """Load ``ratings`` into ``table`` so that a stopped load can be restarted safely.
 
     Rows are assigned to batches by a hash of the whole row (repeated rows
-    share a batch), each holding about ``max_batch_rows`` rows.  Each batch
-    is written to its own folder under ``stage`` with an all-or-nothing
-    overwrite, then recorded in a ledger.  On restart, recorded batches are
+    share a batch), each holding about ``max_batch_rows`` rows.  Pending
+    batches are written in at most ``max_jobs`` write jobs; each job scans
+    the input once and overwrites only its own batch folders under
+    ``stage`` (dynamic partition overwrite, all-or-nothing per job), then
+    records those batches in a ledger.  On restart, recorded batches are
     skipped and any other batch is rewritten in full, so a batch committed
     before a stop is never stored twice.  When every batch is staged the
     table is replaced from the staged rows in one job.  ``stage`` must be
@@ -110,21 +114,26 @@ def resumable_load(
     spark = ratings.sparkSession
     rows_read = ratings.count()
     n_batches = max(1, math.ceil(rows_read / max_batch_rows))
-    batch = F.pmod(F.xxhash64(*[F.col(c) for c in RATING_COLUMNS]), F.lit(n_batches))
+    batch = F.pmod(F.xxhash64(*[F.col(c) for c in RATING_COLUMNS]), F.lit(n_batches)).cast("int")
     try:
         done = {r[0] for r in spark.read.parquet(f"{stage}/_ledger").select("batch").collect()}
     except AnalysisException:
         done = set()
-    written = 0
-    for b in range(n_batches):
-        if b in done:
-            continue
-        if max_batches_this_run is not None and written >= max_batches_this_run:
-            raise LoadStopped(f"{len(done) + written} of {n_batches} batches committed")
-        part = ratings.where(batch == b).select(*RATING_COLUMNS)
-        part.write.mode("overwrite").option("maxRecordsPerFile", max_batch_rows).parquet(f"{stage}/batch={b}")
-        spark.createDataFrame([(b,)], "batch int").write.mode("overwrite").parquet(f"{stage}/_ledger/batch_{b}")
-        written += 1
+    pending = [b for b in range(n_batches) if b not in done]
+    per_job = max(1, math.ceil(n_batches / max_jobs))
+    waves = [pending[i : i + per_job] for i in range(0, len(pending), per_job)]
+    for done_jobs, wave in enumerate(waves):
+        if max_jobs_this_run is not None and done_jobs >= max_jobs_this_run:
+            raise LoadStopped(f"{n_batches - len(pending) + done_jobs * per_job} of {n_batches} batches committed")
+        part = ratings.select(*RATING_COLUMNS, batch.alias("batch")).where(F.col("batch").isin(wave))
+        (
+            part.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", max_batch_rows)
+            .partitionBy("batch")
+            .parquet(stage)
+        )
+        spark.createDataFrame([(b,) for b in wave], "batch int").write.mode("append").parquet(f"{stage}/_ledger")
     staged = spark.read.schema(tables.RATINGS_SCHEMA + ", batch int").parquet(stage).select(*RATING_COLUMNS)
     store.replace_rows(staged, table, max_batch_rows=max_batch_rows)
     return spark.createDataFrame(
@@ -143,7 +152,7 @@ def ratings_input_identity(ratings: DataFrame) -> str:
 def ratings_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resumable ratings load into table ratings; a rerun after a stop neither loses nor doubles rows."""
     ratings = tables.ratings(spark, tables_dir)
-    stage = state_folder(spark, "ratings_load", ratings_input_identity(ratings))
+    stage = state_folder(spark, "ratings_load", "2", ratings_input_identity(ratings))
     return resumable_load(ratings, f"{DEFAULT_DATABASE}.ratings", stage)
 
 
@@ -165,12 +174,25 @@ def load_increments(increments: list[tuple[int, DataFrame]], table: str, fresh:
     return spark.createDataFrame(out, "year int, rows_appended bigint, rows_after bigint")
 
 
+def _year_start(year: int) -> int:
+    return calendar.timegm((year, 1, 1, 0, 0, 0))
+
+
 def ratings_append_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load ratings year by year (UTC), creating the table with the first year and appending the rest."""
+    """Load ratings year by year (UTC), creating the table with the first year and appending the rest.
+
+    Each increment is selected by an epoch-second range on ``timestamp``, a
+    predicate that reaches the Parquet scan and skips row groups of other
+    years (ratings arrive roughly in time order), so increments do not each
+    rescan the whole input.
+    """
     ratings = tables.ratings(spark, tables_dir).select(*RATING_COLUMNS)
-    year = utc_year(F.col("timestamp"))
-    years = [r[0] for r in ratings.select(year.alias("y")).distinct().orderBy("y").collect()]
-    increments = [(y, ratings.where(year == y)) for y in years]
+    years = [r[0] for r in ratings.select(utc_year(F.col("timestamp")).alias("y")).distinct().orderBy("y").collect()]
+    ts = F.col("timestamp")
+    increments = [
+        (y, ratings.where((ts >= F.lit(_year_start(y))) & (ts < F.lit(_year_start(y + 1)))))
+        for y in years
+    ]
     return load_increments(increments, f"{DEFAULT_DATABASE}.ratings_increments")
 
 

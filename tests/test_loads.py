@@ -34,9 +34,9 @@ def test_bulk_load_copies_every_row(spark):
 def test_restart_after_stop(spark, scratch):
     stage = f"{scratch}/stage_restart"
     with pytest.raises(loads.LoadStopped):
-        loads.resumable_load(_ratings(spark), "load_tests.resumed", stage, max_batch_rows=2, max_batches_this_run=1)
+        loads.resumable_load(_ratings(spark), "load_tests.resumed", stage, max_batch_rows=2, max_jobs=3, max_jobs_this_run=1)
     with pytest.raises(loads.LoadStopped):
-        loads.resumable_load(_ratings(spark), "load_tests.resumed", stage, max_batch_rows=2, max_batches_this_run=1)
+        loads.resumable_load(_ratings(spark), "load_tests.resumed", stage, max_batch_rows=2, max_jobs=3, max_jobs_this_run=1)
     report = loads.resumable_load(_ratings(spark), "load_tests.resumed", stage, max_batch_rows=2).first()
     assert (report["rows_read"], report["rows_stored"]) == (6, 6)
     assert sorted(map(repr, _multiset(spark.table("load_tests.resumed")))) == sorted(map(repr, ROWS))
