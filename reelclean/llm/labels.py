@@ -15,3 +15,10 @@ def one_label_per_id(labels: DataFrame, label: str, id_column: str = "doc_id") -
     """``(id, label double)`` without null ids or labels; of differing labels the smallest counts."""
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label")).dropna()
     return known.groupBy("id").agg(F.min("label").alias("label"))
+
+
+def draw(rows: DataFrame, expected: int, id_column: str = "id") -> DataFrame:
+    """About ``expected`` rows, all of them if there are fewer, chosen by a hash of their ids."""
+    share = min(1.0, expected / max(rows.count(), 1))
+    place = F.pmod(F.xxhash64(F.col(id_column), F.lit("draw")), F.lit(1 << 30))
+    return rows.where(F.coalesce(place, F.lit(0)) < int(share * (1 << 30)))
