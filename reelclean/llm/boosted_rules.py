@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelclean.llm.labels import in_fold, one_label_per_id
+from reelclean.llm.labels import draw, in_fold, one_label_per_id
 from reelclean.llm.text_statistics import COUNTS, document_statistics, features
 from reelclean.session import checkpoint_root, table_path
 
@@ -117,7 +117,7 @@ def judge_documents(
 ) -> DataFrame:
     """Decide for every document whether fixed limits and learnt rules keep it.
 
-    The trees learn from at most ``labelled_rows`` labelled documents outside
+    The trees learn from about ``labelled_rows`` labelled documents outside
     the held-out fold, chosen by a hash of their ids.  Returns one row per
     input row: the id column, the columns of ``COUNTS``, ``base_failed`` (too
     few words or too much repetition), ``score`` and ``kept``.  Null and empty
@@ -126,10 +126,8 @@ def judge_documents(
     checkpoint_root(docs.sparkSession)
     counts = document_statistics(docs, id_column, text_column).withColumnRenamed(id_column, "id").checkpoint()
     known = one_label_per_id(labels, "quality", id_column)
-    sample = (
-        counts.where(~in_fold("id", FOLDS, HELD_OUT_FOLD)).join(known, "id")
-        .orderBy(F.xxhash64("id"), *COUNTS).limit(labelled_rows).toPandas()
-    )
+    labelled = counts.where(~in_fold("id", FOLDS, HELD_OUT_FOLD)).join(known, "id")
+    sample = draw(labelled, labelled_rows).toPandas().sort_values(["id", *COUNTS])
     forest = grow(features(sample[list(COUNTS)].to_numpy()), sample["label"].to_numpy()) if len(sample) else None
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
