@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelclean.llm.labels import in_fold, one_label_per_id
-from reelclean.llm.text_statistics import COUNTS, document_statistics, features
+from reelclean.llm.text_statistics import COUNTS, count, document_statistics, features
 from reelclean.session import checkpoint_root, table_path
 
 FOURIER_FEATURES = 160
@@ -113,6 +113,16 @@ def fit(labelled: DataFrame) -> KernelScorer | None:
     return scorer
 
 
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> tuple[DataFrame, KernelScorer | None]:
+    """Counts of every document under ``id``, and the scorer learnt from the labelled ones."""
+    checkpoint_root(docs.sparkSession)
+    counts = document_statistics(docs, id_column, text_column).withColumnRenamed(id_column, "id").checkpoint()
+    known = one_label_per_id(labels, "quality", id_column)
+    return counts, fit(counts.where(~in_fold("id", FOLDS, HELD_OUT_FOLD)).join(known, "id").drop("id").checkpoint())
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document from 0 to 1; a higher score makes label 1 likelier.
 
@@ -122,10 +132,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     column, ``held_out`` and ``score``.  Null and empty texts are scored like
     any other text without words; without any label every score is 1.
     """
-    checkpoint_root(docs.sparkSession)
-    counts = document_statistics(docs, id_column, text_column).withColumnRenamed(id_column, "id").checkpoint()
-    known = one_label_per_id(labels, "quality", id_column)
-    scorer = fit(counts.where(~in_fold("id", FOLDS, HELD_OUT_FOLD)).join(known, "id").drop("id").checkpoint())
+    counts, scorer = learn_quality(docs, labels, id_column, text_column)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -141,6 +148,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     )
 
 
+def keep_good(
+    docs: DataFrame, labels: DataFrame, least: float = KEPT_FROM, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The documents with a quality score of at least ``least``, with all their columns; all without any label."""
+    _, scorer = learn_quality(docs, labels, id_column, text_column)
+    if scorer is None:
+        return docs
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(scorer.score(np.array([count(text) for text in texts])) if len(texts) else [], dtype=float)
+
+    return docs.where(score(F.col(text_column)) >= least)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, and 1 where it is good enough to keep."""
     docs, labels = (spark.read.parquet(table_path(tables_dir, name)) for name in ("documents", "labels"))

@@ -143,6 +143,26 @@ def fit(training: DataFrame, prior: float) -> TermScorer:
     return scorer
 
 
+def learn_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    positive_rows: int = POSITIVE_ROWS,
+    unlabelled_rows: int = UNLABELLED_ROWS,
+) -> TermScorer | None:
+    """A scorer learnt outside the held-out fold; None without any confirmed toxic label there."""
+    checkpoint_root(docs.sparkSession)
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    known = one_label_per_id(labels, "toxic", id_column)
+    share, rated = known.where(~in_fold("id", FOLDS, HELD_OUT_FOLD)).agg(F.avg("label"), F.count("*")).first()
+    if not share:
+        return None
+    # Too high a prior turns the corrected loss negative, so take the low end of its confidence interval.
+    prior = min(max(share - 2 * (share / rated) ** 0.5, share / 4), 0.9)
+    return fit(training_rows(rows, known, positive_rows, unlabelled_rows).checkpoint(), prior)
+
+
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -160,16 +180,11 @@ def score_toxicity(
     column, ``held_out`` and ``score``.  Null and empty texts have no toxic
     words; without any confirmed toxic text every score is 0.
     """
-    checkpoint_root(docs.sparkSession)
+    scorer = learn_toxicity(docs, labels, id_column, text_column, positive_rows, unlabelled_rows)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    known = one_label_per_id(labels, "toxic", id_column)
-    share, rated = known.where(~in_fold("id", FOLDS, HELD_OUT_FOLD)).agg(F.avg("label"), F.count("*")).first()
     held_out = in_fold("id", FOLDS, HELD_OUT_FOLD).alias("held_out")
-    if not share:
+    if scorer is None:
         return rows.select(F.col("id").alias(id_column), held_out, F.lit(0.0).alias("score"))
-    # Too high a prior turns the corrected loss negative, so take the low end of its confidence interval.
-    prior = min(max(share - 2 * (share / rated) ** 0.5, share / 4), 0.9)
-    scorer = fit(training_rows(rows, known, positive_rows, unlabelled_rows).checkpoint(), prior)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -179,6 +194,21 @@ def score_toxicity(
     return rows.mapInPandas(scored, f"id {kind}, score double").select(F.col("id").alias(id_column), held_out, "score")
 
 
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, least: float = TOXIC_FROM, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The documents with a toxicity score below ``least``, with all their columns; all without a toxic label."""
+    scorer = learn_toxicity(docs, labels, id_column, text_column)
+    if scorer is None:
+        return docs
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([scorer.score(text) for text in texts], dtype=float)
+
+    return docs.where(score(F.col(text_column)) < least)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, and 1 where it counts as toxic."""
     docs, labels = (spark.read.parquet(table_path(tables_dir, name)) for name in ("documents", "labels"))
