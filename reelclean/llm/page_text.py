@@ -29,6 +29,8 @@ from reelclean.session import table_path
 TRAINING_PAGES = 2_000
 NEIGHBOUR, SIBLING = 0.4, 0.6
 SURE = 3.0
+# Weights of looks() before learning, and how many examples they are worth.
+USUAL_WEIGHTS, USUAL_EXAMPLES = (0.5, 0.4, -5.0, 1.0, -1.0), 20
 
 # Element names that end a block, and those that never hold text of their own.
 BLOCKS = frozenset(
@@ -210,12 +212,13 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
 
 def learn_looks(examples: np.ndarray, content: np.ndarray) -> np.ndarray:
     """Logistic weights for :func:`looks`, both classes weighing the same, by Newton steps."""
-    weights = np.zeros(examples.shape[1])
+    usual = np.array(USUAL_WEIGHTS)
+    weights = usual.copy()
     balance = np.where(content, 0.5 / max(content.sum(), 1), 0.5 / max((~content).sum(), 1)) * len(content)
     for _ in range(20):
         guess = 1 / (1 + np.exp(-examples @ weights))
-        slope = examples.T @ (balance * (guess - content)) + weights
-        curve = (examples * (balance * guess * (1 - guess))[:, None]).T @ examples + np.eye(len(weights))
+        slope = examples.T @ (balance * (guess - content)) + USUAL_EXAMPLES * (weights - usual)
+        curve = (examples * (balance * guess * (1 - guess))[:, None]).T @ examples + USUAL_EXAMPLES * np.eye(len(weights))
         weights -= np.linalg.solve(curve, slope)
     return weights
 
@@ -228,20 +231,23 @@ def extract_text(
     Returns one row per input row: the id column and ``text``, whose blocks
     are joined by line breaks.  It is empty for null or empty pages and for
     pages without content.  Weights are learnt from about ``training_pages``
-    pages; without clear examples of both kinds, text counts as content unless
-    its surroundings speak against it.  Further input columns are not carried.
+    pages; without clear examples of both kinds, the usual weights stay, which
+    take prose for content and links for boilerplate.  Further input columns are not carried.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(html_column).alias("html"))
 
     def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sure = [block for html in frame["html"] for block in blocks_of(html) if abs(block.odds) >= SURE]
-            yield pd.DataFrame({"looks": [looks(b) for b in sure], "content": [b.odds > 0 for b in sure]})
+            yield pd.DataFrame({
+                "looks": pd.Series([looks(b) for b in sure], dtype=object),
+                "content": pd.Series([b.odds > 0 for b in sure], dtype=bool),
+            })
 
     sample = draw(rows, training_pages).mapInPandas(examples, "looks array<double>, content boolean")
     # One row per distinct look keeps the sample small however long its pages are.
     known = sample.groupBy("looks", "content").count().toPandas()
-    weights = np.array([1.0, 0, 0, 0, 0])
+    weights = np.array(USUAL_WEIGHTS)
     if known["content"].nunique() == 2:
         weights = learn_looks(np.array(known["looks"].tolist()), known["content"].to_numpy(bool))
 

@@ -136,7 +136,8 @@ def fit(training: DataFrame, prior: float) -> TermScorer:
 
     def lookup(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"positive": frame["positive"], "active": [scorer.active(t) for t in frame["text"]]})
+            active = pd.Series([scorer.active(text) for text in frame["text"]], dtype=object)
+            yield pd.DataFrame({"positive": frame["positive"].to_numpy(), "active": active})
 
     examples = training.mapInPandas(lookup, "positive boolean, active array<int>").toPandas()
     learn(scorer, list(examples["active"]), examples["positive"].to_numpy(bool), prior)
