@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes, on ASCII digits only.
-INTEGER_SHAPE = r"^-?[0-9]+$"
-DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?$|^-?\.[0-9]+([eE][-+]?[0-9]+)?$"
-COUNT_SHAPE = r"^[0-9]+(\.0)?$"
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Accepted shapes, on ASCII digits only; \z also rejects a final line break.
+INTEGER_SHAPE = r"^-?[0-9]+\z"
+DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?\z|^-?\.[0-9]+([eE][-+]?[0-9]+)?\z"
+COUNT_SHAPE = r"^[0-9]+(\.0)?\z"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def integer_text(c: Column) -> Column:

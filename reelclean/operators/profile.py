@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelclean.session import checkpoint_root
+
 
 def _unpivot_counts(df: DataFrame, per_column: Mapping[str, Sequence[Column]], names: Sequence[str]) -> DataFrame:
     """One aggregation, reshaped to one row per column with ``inline``."""
@@ -179,14 +181,15 @@ def pair_density(df: DataFrame, pairs: Mapping[str, tuple[Column, Column]], bins
 
     Rows with a null on either side of a pair are left out of that pair.
     Per pair and axis, bins span that axis's min to max; a constant axis
-    puts every value in bin 0.  The per-axis bounds are scalar statistics
-    computed in one aggregation.
+    puts every value in bin 0.  The values are written once and read for the
+    bounds and for the bins.
     """
     cells = F.array(
         *[F.struct(F.lit(name).alias("pair"), x.cast("double").alias("x"), y.cast("double").alias("y"))
           for name, (x, y) in pairs.items()]
     )
-    long = df.select(F.inline(cells)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    checkpoint_root(df.sparkSession)
+    long = df.select(F.inline(cells)).where(F.col("x").isNotNull() & F.col("y").isNotNull()).checkpoint()
     bounds = {
         r["pair"]: r
         for r in long.groupBy("pair").agg(

@@ -128,6 +128,19 @@ def key_presence(df: DataFrame, record: str = "record") -> DataFrame:
     )
 
 
+def column_names(keys: Sequence[str]) -> list[str]:
+    """A column name for each key, unique whatever the case of letters: a repeated one gets a number."""
+    taken, names = {key.lower() for key in keys}, []
+    used: set[str] = set()
+    for key in keys:
+        name, number = key, 2
+        while name.lower() in used or (name != key and name.lower() in taken):
+            name, number = f"{key} ({number})", number + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def records_to_columns(
     df: DataFrame,
     ordinal: str,
@@ -137,7 +150,9 @@ def records_to_columns(
     """Widen records into one column per key, null where a record lacks the key.
 
     Without ``keys`` the key list is discovered with one aggregation (only
-    the distinct key names reach the driver), ordered by first appearance.
+    the distinct key names reach Spark's driver, and each becomes a column),
+    ordered by first appearance.  Keys that differ only by case get numbered
+    column names; every column's metadata holds its ``key`` as written.
     Values are text: strings as written, other JSON as JSON text, JSON null
     as null.
     """
@@ -150,7 +165,11 @@ def records_to_columns(
         )
         keys = [r["k"] for r in firsts.collect()]
     m = F.col(record)
+    names = column_names([ordinal, *keys])[1:]
     return df.select(
         F.col(ordinal),
-        *[variant_scalar_text(F.element_at(m, F.lit(k))).alias(k) for k in keys],
+        *[
+            variant_scalar_text(F.element_at(m, F.lit(key))).alias(name, metadata={"key": key})
+            for key, name in zip(keys, names, strict=True)
+        ],
     )

@@ -8,7 +8,7 @@
   whose rank error is bounded by ``1 / accuracy`` of the group size.
 * Heavy hitters count per key with map-side partial aggregation, so the
   shuffle carries at most one row per key per task, and compare each count
-  with the total, which is a scalar subquery.
+  with their sum.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelclean.session import checkpoint_root
+
 
 def approx_distinct(df: DataFrame, keys: list, column: str, lg_k: int = 14, name: str = "approx") -> DataFrame:
     """Exact row count and estimated distinct ``column`` values per key group.
@@ -37,7 +39,11 @@ def approx_median(df: DataFrame, key: str, column: str, accuracy: int = 10000, n
 
 
 def heavy_hitters(df: DataFrame, key: str, support: float, name: str = "count") -> DataFrame:
-    """Keys holding at least ``support`` of all rows, with their row counts."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    """Keys holding at least ``support`` of all rows, with their row counts.
+
+    The rows are read once: the total is the sum of the counts per key.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name)).checkpoint()
+    total = counts.agg(F.sum(name)).scalar()
     return counts.where(F.col(name) >= F.lit(support) * total)

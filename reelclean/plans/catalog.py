@@ -10,7 +10,9 @@ built from the same steps so they always agree with the cleaned table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelclean.functions import text
@@ -26,18 +28,23 @@ from reelclean.functions.variants import (
 from reelclean.operators.records import (
     alias_source,
     alias_value,
+    column_names,
     filter_by_keys,
     fold_keys,
     key_presence,
     records_to_columns,
     rename_aliases,
 )
-from reelclean.operators.rows import keep_first, slice_rows
+from reelclean.operators.rows import keep_first, last_rows, slice_rows
 from reelclean.plans import film_rules as R
 from reelclean.plans import tables
+from reelclean.session import checkpoint_root
+from reelclean.sources import store
 from reelclean.sources.records import ParsedRecords, parse_records, record_keys
 
 
+CATALOG_DATABASE = "film_catalog"
+
 # ---------------------------------------------------------------- building blocks
 
 
@@ -168,7 +175,7 @@ def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_records_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed records with their key count and sorted key names."""
     parsed = parse_pages(tables.pages(spark, tables_dir))
-    keys = record_keys("record")
+    keys = record_keys(F.col("record"))
     return parsed.records.select(
         "page_seq", F.size(keys).cast("int").alias("n_keys"), keys.alias("keys")
     )
@@ -242,33 +249,75 @@ def catalog_key_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_presence(parsed.records)
 
 
-def sparse_column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per field after renaming and deduplication: rows, missing, and the 90% rule."""
-    kept = kept_films(spark, tables_dir)
-    m = F.col("record")
-    rest, folded = fold_keys(m, R.ALT_TITLE_KEYS)
-    renamed = rename_aliases(rest, R.ALIASES)
-    entries = kept.select(F.explode(renamed).alias("field", "value")).select(
-        "field", (F.col("value").isNotNull() & ~F.is_variant_null("value")).alias("filled")
+def field_cells(kept: DataFrame) -> DataFrame:
+    """``(page_seq, field, value)`` for every field present in a record; JSON null gives null.
+
+    Fields are the keys after renaming, ``imdb_id`` and ``alt_titles``; one
+    pass over the records.
+    """
+    rest, folded = fold_keys(F.col("record"), R.ALT_TITLE_KEYS)
+    titles = F.concat(
+        F.lit("{"),
+        F.array_join(
+            F.filter(
+                F.array(*[
+                    F.when(F.map_contains_key(folded, F.lit(key)),
+                           F.concat(F.lit(json.dumps(key, ensure_ascii=False) + ":"), F.to_json(F.element_at(folded, F.lit(key)))))
+                    for key in R.ALT_TITLE_KEYS
+                ]),
+                lambda cell: cell.isNotNull(),
+            ),
+            ",",
+        ),
+        F.lit("}"),
     )
-    derived = kept.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("imdb_id").alias("field"), F.col("imdb_id").isNotNull().alias("filled")),
-                F.struct(F.lit("alt_titles").alias("field"), folded.isNotNull().alias("filled")),
-            )
+    texts = F.transform_values(rename_aliases(rest, R.ALIASES), lambda key, value: variant_scalar_text(value))
+    derived = F.create_map(
+        F.lit("imdb_id"), F.col("imdb_id"), F.lit("alt_titles"), F.when(folded.isNotNull(), titles)
+    )
+    return kept.select("page_seq", F.explode(F.map_concat(texts, derived)).alias("field", "value"))
+
+
+def field_fill(cells: DataFrame) -> DataFrame:
+    """Per field: rows, missing cells, and whether under 90% of the rows miss it."""
+    # Every record has an imdb_id cell, filled or not, so its cells count the records.
+    counts = cells.groupBy("field").agg(F.count("value").alias("filled"), F.count(F.lit(1)).alias("cells"))
+    rows = F.max(F.when(F.col("field") == "imdb_id", F.col("cells"))).over(Window.partitionBy())
+    return (
+        counts.withColumn("rows", rows)
+        .where((F.col("filled") > 0) | ~F.col("field").isin("imdb_id", "alt_titles"))
+        .select(
+            "field", "rows", (F.col("rows") - F.col("filled")).alias("missing"),
+            (F.col("rows") - F.col("filled") < F.col("rows") * F.lit(0.9)).alias("kept"),
         )
-    ).where("filled")
-    present = entries.unionByName(derived).groupBy("field").agg(
-        F.count_if("filled").alias("filled")
     )
-    rows = kept.agg(F.count(F.lit(1))).scalar()
-    return present.select(
-        "field",
-        rows.alias("rows"),
-        (rows - F.col("filled")).alias("missing"),
-        ((rows - F.col("filled")) < rows * F.lit(0.9)).alias("kept"),
+
+
+def sparse_column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per field after renaming and deduplication: rows, missing, and the 90% rule."""
+    return field_fill(field_cells(kept_films(spark, tables_dir)))
+
+
+def catalog_drop_sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the deduplicated records with only the fields that the 90% rule keeps; return the filled cells.
+
+    The table has a column per kept field; its metadata holds the field's name
+    as written.
+    """
+    checkpoint_root(spark)
+    cells = field_cells(kept_films(spark, tables_dir)).checkpoint()
+    fields = [row["field"] for row in field_fill(cells).where("kept").orderBy("field").collect()]
+    names = column_names(["page_seq", *fields])[1:]
+    records = cells.groupBy("page_seq").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("cells"))
+    table = f"{CATALOG_DATABASE}.records"
+    store.replace_rows(
+        records.select("page_seq", *[F.col("cells")[field].alias(name) for field, name in zip(fields, names)]), table
     )
+    pairs = [F.struct(F.lit(field).alias("field"), F.col(f"`{name}`").alias("value")) for field, name in zip(fields, names)]
+    stored = spark.table(table)
+    if not pairs:
+        return cells.limit(0)
+    return stored.select("page_seq", F.inline(F.array(*pairs))).where("value IS NOT NULL")
 
 
 def catalog_unkeyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,6 +394,16 @@ def money_pattern_residue(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("page_seq", "field", "value")
 
 
+def running_time_residue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running-time texts that are not just minutes, with the parse form that still takes them."""
+    value = running_text(F.col("record"))
+    rows = _parse_rows(spark, tables_dir).select("page_seq", value.alias("value"))
+    return rows.where(F.col("value").isNotNull() & ~F.col("value").rlike(r"(?iU)^[0-9]*\s*minutes\z")).select(
+        "page_seq", "value", F.col("value").rlike(r"(?iU)^[0-9]*\s*m").alias("starts_as_minutes"),
+        text.parse_running_time(F.col("value"))["form"].alias("form"),
+    )
+
+
 def parse_form_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed field and form, how many string or list values it matched."""
     m = F.col("record")
@@ -389,6 +448,11 @@ def catalog_record_slice(
     )
 
 
+def catalog_record_tail(spark: SparkSession, tables_dir: str, count: int = 5) -> DataFrame:
+    """The last raw records in page order, with their positions."""
+    return last_rows(tables.pages(spark, tables_dir), ["page_seq"], count).select("position", "page_seq", "record")
+
+
 def film_alternative_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per kept film and alternative-title key."""
     kept = clean_catalog(spark, tables_dir)

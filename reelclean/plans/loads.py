@@ -7,19 +7,21 @@ or, for the end-to-end run, optionally in a JDBC database.
 from __future__ import annotations
 
 import calendar
-import math
+import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelclean.functions.time import utc_year
 from reelclean.plans import reconcile, tables
 from reelclean.plans.ratings import attach_rating_counts
-from reelclean.session import state_folder
+from reelclean.session import checkpoint_root, path_exists, state_folder, table_path
 from reelclean.sources import store
+from reelclean.sources.delimited import read_dirty_csv, read_typed_csv
+from reelclean.sources.records import read_record_arrays
 
 DEFAULT_DATABASE = "film_store"
+INCREMENTS_TABLE = "film_increments.ratings"
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
 
@@ -31,9 +33,10 @@ def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, stored_rows bigint")
 
 
-def run_film_etl(
-    spark: SparkSession,
-    tables_dir: str,
+def store_films(
+    pages: DataFrame,
+    raw_meta: DataFrame,
+    ratings: DataFrame,
     database: str = DEFAULT_DATABASE,
     jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
@@ -45,9 +48,7 @@ def run_film_etl(
     written.  Each table is replaced as a whole; counts are read back from
     storage.
     """
-    pages = tables.pages(spark, tables_dir)
-    raw_meta = tables.metadata(spark, tables_dir)
-    ratings = tables.ratings(spark, tables_dir)
+    spark = pages.sparkSession
     movies = reconcile.reconcile_frames(pages, raw_meta)
     outputs = [("movies", movies), ("ratings", ratings.select(*RATING_COLUMNS))]
     if store_rating_counts:
@@ -64,6 +65,27 @@ def run_film_etl(
     return _report(spark, counts)
 
 
+def run_film_etl(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE, **options) -> DataFrame:
+    """Run the film job on a folder of Parquet tables; ``options`` are those of :func:`store_films`."""
+    return store_films(
+        tables.pages(spark, tables_dir), tables.metadata(spark, tables_dir), tables.ratings(spark, tables_dir),
+        database, **options,
+    )
+
+
+def run_film_etl_on_files(
+    spark: SparkSession, records_json: str, metadata_csv: str, ratings_csv: str,
+    database: str = DEFAULT_DATABASE, **options,
+) -> DataFrame:
+    """Run the film job on one JSON array of scraped records and two CSV files (or folders of them)."""
+    return store_films(
+        read_record_arrays(spark, records_json),
+        read_dirty_csv(spark, metadata_csv, tables.METADATA_COLUMNS),
+        read_typed_csv(spark, ratings_csv, tables.RATINGS_SCHEMA),
+        database, **options,
+    )
+
+
 def film_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the film job end to end into the default catalog database."""
     return run_film_etl(spark, tables_dir)
@@ -90,70 +112,67 @@ def ratings_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bulk_load(tables.ratings(spark, tables_dir), f"{DEFAULT_DATABASE}.ratings")
 
 
+def file_batches(spark: SparkSession, path: str, batches: int) -> dict[str, list[str]]:
+    """The files of a Parquet table in at most ``batches`` groups of similar size, each under a stable name.
+
+    A name depends on the files' paths, sizes and times, so a changed file
+    makes another batch.  Only file names reach the driver.
+    """
+    about = ("file_path", "file_size", "file_modification_time")
+    files = (
+        spark.read.schema(tables.RATINGS_SCHEMA).parquet(path)
+        .select(*(F.col(f"_metadata.{name}").alias(name) for name in about)).distinct().orderBy("file_path").collect()
+    )
+    share = sum(file["file_size"] for file in files) / batches
+    groups: dict[int, list] = {}
+    before = 0
+    for file in files:
+        groups.setdefault(int(before / share), []).append(file)
+        before += file["file_size"]
+    return {
+        hashlib.sha1(repr(group).encode()).hexdigest()[:16]: [file["file_path"] for file in group]
+        for group in groups.values()
+    }
+
+
 def resumable_load(
-    ratings: DataFrame,
-    table: str,
-    stage: str,
-    max_batch_rows: int = store.MAX_BATCH_ROWS,
-    max_jobs: int = 16,
-    max_jobs_this_run: int | None = None,
+    spark: SparkSession, path: str, table: str, stage: str, batches: int = 1000, stop_after: int | None = None
 ) -> DataFrame:
-    """Load ``ratings`` into ``table`` so that a stopped load can be restarted safely.
-
-    Rows are assigned to batches by a hash of the whole row (repeated rows
-    share a batch), each holding about ``max_batch_rows`` rows.  Pending
-    batches are written in at most ``max_jobs`` write jobs; each job scans
-    the input once and overwrites only its own batch folders under
-    ``stage`` (dynamic partition overwrite, all-or-nothing per job), then
-    records those batches in a ledger.  On restart, recorded batches are
-    skipped and any other batch is rewritten in full, so a batch committed
-    before a stop is never stored twice.  When every batch is staged the
-    table is replaced from the staged rows in one job.  ``stage`` must be
-    specific to this input (see :func:`reelclean.session.state_folder`).
+    """Load the ratings files at ``path`` into ``table`` so that a stopped load can be restarted safely.
+
+    A batch is a group of input files, so every file is read once.  Each batch
+    is written to its own folder under ``stage``, and Spark marks the folder
+    when the write has committed.  A restart skips marked batches and writes
+    the others again in full, whatever the number of batches was before.
+    When every batch is staged, the table is replaced from the staged rows in
+    one job.  ``stop_after`` stops the load after so many new batches.
     """
-    spark = ratings.sparkSession
-    rows_read = ratings.count()
-    n_batches = max(1, math.ceil(rows_read / max_batch_rows))
-    batch = F.pmod(F.xxhash64(*[F.col(c) for c in RATING_COLUMNS]), F.lit(n_batches)).cast("int")
-    try:
-        done = {r[0] for r in spark.read.parquet(f"{stage}/_ledger").select("batch").collect()}
-    except AnalysisException:
-        done = set()
-    pending = [b for b in range(n_batches) if b not in done]
-    per_job = max(1, math.ceil(n_batches / max_jobs))
-    waves = [pending[i : i + per_job] for i in range(0, len(pending), per_job)]
-    for done_jobs, wave in enumerate(waves):
-        if max_jobs_this_run is not None and done_jobs >= max_jobs_this_run:
-            raise LoadStopped(f"{n_batches - len(pending) + done_jobs * per_job} of {n_batches} batches committed")
-        part = ratings.select(*RATING_COLUMNS, batch.alias("batch")).where(F.col("batch").isin(wave))
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", max_batch_rows)
-            .partitionBy("batch")
-            .parquet(stage)
-        )
-        spark.createDataFrame([(b,) for b in wave], "batch int").write.mode("append").parquet(f"{stage}/_ledger")
-    staged = spark.read.schema(tables.RATINGS_SCHEMA + ", batch int").parquet(stage).select(*RATING_COLUMNS)
-    store.replace_rows(staged, table, max_batch_rows=max_batch_rows)
+    folders = []
+    for name, files in file_batches(spark, path, batches).items():
+        folder = f"{stage}/{name}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            if stop_after == 0:
+                raise LoadStopped(f"{len(folders)} batches committed")
+            stop_after = stop_after and stop_after - 1
+            spark.read.schema(tables.RATINGS_SCHEMA).parquet(*files).write.mode("overwrite").parquet(folder)
+        folders.append(folder)
+    staged = spark.read.schema(tables.RATINGS_SCHEMA)
+    rows = staged.parquet(*folders) if folders else no_ratings(spark)
+    store.replace_rows(rows, table)
     return spark.createDataFrame(
-        [(rows_read, store.stored_rows(spark, table))], "rows_read bigint, rows_stored bigint"
+        [(rows.count(), store.stored_rows(spark, table))], "rows_read bigint, rows_stored bigint"
     )
 
 
-def ratings_input_identity(ratings: DataFrame) -> str:
-    """A fingerprint of the input's content: row count and an order-free row hash sum."""
-    row = ratings.agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64(*[F.col(c) for c in RATING_COLUMNS]).cast("decimal(38,0)"))
-    ).first()
-    return f"{row[0]}:{row[1]}"
+def no_ratings(spark: SparkSession) -> DataFrame:
+    """A ratings table without rows."""
+    return spark.createDataFrame([], tables.RATINGS_SCHEMA)
 
 
 def ratings_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resumable ratings load into table ratings; a rerun after a stop neither loses nor doubles rows."""
-    ratings = tables.ratings(spark, tables_dir)
-    stage = state_folder(spark, "ratings_load", "2", ratings_input_identity(ratings))
-    return resumable_load(ratings, f"{DEFAULT_DATABASE}.ratings", stage)
+    path = table_path(tables_dir, tables.RATINGS)
+    return resumable_load(spark, path, f"{DEFAULT_DATABASE}.ratings", state_folder(spark, "ratings_load", path))
 
 
 def load_increments(increments: list[tuple[int, DataFrame]], table: str, fresh: bool = True) -> DataFrame:
@@ -193,24 +212,24 @@ def ratings_append_increments(spark: SparkSession, tables_dir: str) -> DataFrame
         (y, ratings.where((ts >= F.lit(_year_start(y))) & (ts < F.lit(_year_start(y + 1)))))
         for y in years
     ]
-    return load_increments(increments, f"{DEFAULT_DATABASE}.ratings_increments")
+    return load_increments(increments, INCREMENTS_TABLE)
 
 
-def upsert_by_key(batch: DataFrame, table: str, key: str, base_location: str) -> DataFrame:
+def upsert_by_key(batch: DataFrame, table: str, key: str) -> DataFrame:
     """Merge ``batch`` into ``table`` by ``key`` (null keys are one key) and return the stored table.
 
     Result: every batch row, plus stored rows whose key is not in the batch.
-    The merged table is written in full and swapped in atomically, so a
-    failed merge changes nothing and merging the same batch again gives the
-    same table.
+    The batch is computed once.  The merged table is written in full before it
+    takes the old one's place, so a failed merge changes nothing and merging
+    the same batch again gives the same table.
     """
     spark = batch.sparkSession
+    merged = batch
     if store.table_exists(spark, table):
+        checkpoint_root(spark)
+        batch = batch.checkpoint()
         current = spark.table(table)
         keys = batch.select(F.col(key).alias("_k")).distinct()
-        kept = current.join(keys, current[key].eqNullSafe(keys["_k"]), "left_anti")
-        merged = batch.unionByName(kept)
-    else:
-        merged = batch
-    store.swap_in(merged, table, base_location)
+        merged = batch.unionByName(current.join(keys, current[key].eqNullSafe(keys["_k"]), "left_anti"))
+    store.replace_rows(merged, table)
     return spark.table(table)

@@ -17,10 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelclean.functions.casts import integer_text
 from reelclean.functions.time import utc_date, utc_month, utc_wall_clock, utc_year
 from reelclean.operators.profile import describe_numeric, histogram
 from reelclean.plans import film_rules as R
 from reelclean.plans import metadata, reconcile, tables
+from reelclean.session import checkpoint_root
+from reelclean.sources import store
+
+CHECKED_DATABASE = "film_checked"
 
 
 def usable(ratings: DataFrame) -> DataFrame:
@@ -70,9 +75,15 @@ def split_valid(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ratings_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected rating rows (missing film, missing rating, off the half-star scale) with the reason."""
-    _, rejected = split_valid(tables.ratings(spark, tables_dir))
-    return rejected
+    """Rejected rating rows (missing film, missing rating, off the half-star scale) with the reason.
+
+    Accepted rows go unchanged to table ratings of the checked database,
+    rejected ones to its quarantine, which is returned.
+    """
+    accepted, rejected = split_valid(tables.ratings(spark, tables_dir))
+    store.replace_rows(accepted, f"{CHECKED_DATABASE}.ratings")
+    store.replace_rows(rejected, f"{CHECKED_DATABASE}.ratings_quarantine")
+    return spark.table(f"{CHECKED_DATABASE}.ratings_quarantine")
 
 
 RATINGS_EXACT_DUPLICATES_SQL = """
@@ -319,27 +330,22 @@ def rating_counts_long(ratings: DataFrame) -> DataFrame:
     return usable(ratings).groupBy("movieId", "rating").agg(F.count("userId").alias("n"))
 
 
-def rating_values(ratings: DataFrame) -> list[float]:
-    """The observed rating values, ascending (a handful; they name the pivot columns)."""
-    return [r[0] for r in ratings.where(F.col("rating").isNotNull()).select("rating").distinct().orderBy("rating").collect()]
-
-
 def rating_column(value: float) -> str:
     return f"rating_{value!r}"
 
 
-def attach_rating_counts(movies: DataFrame, ratings: DataFrame, values: list[float] | None = None) -> DataFrame:
+def attach_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movies with one ``rating_<value>`` count column per rating value, zero-filled.
 
-    Ratings are counted per (film, value) and pivoted to one row per film
-    before the join, so the join sees one row per film, not raw ratings.
+    The ratings are read once, to count them per (film, value).  That small
+    table gives the values, one column each, and is pivoted to one row per
+    film before the join.
     """
-    if values is None:
-        values = rating_values(ratings)
-    long = rating_counts_long(ratings)
-    wide = long.groupBy("movieId").pivot("rating", values).agg(F.first("n"))
-    names = [rating_column(v) for v in values]
-    wide = wide.toDF("movieId", *names)
+    checkpoint_root(movies.sparkSession)
+    long = rating_counts_long(ratings).checkpoint()
+    values = [row["rating"] for row in long.select("rating").distinct().orderBy("rating").collect()]
+    names = [rating_column(value) for value in values]
+    wide = long.groupBy("movieId").pivot("rating", values).agg(F.first("n")).toDF("movieId", *names)
     joined = movies.join(wide, movies["kaggle_id"] == wide["movieId"], "left").drop("movieId")
     return joined.select(
         *[F.col(f"`{c}`") for c in movies.columns],
@@ -381,9 +387,13 @@ def top_rated_films(spark: SparkSession, tables_dir: str, k: int = 20, m: int =
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")
     ).where(F.col("ratings") >= m)
     order = [F.desc("mean_rating"), F.desc("ratings"), F.asc("movieId")]
-    top = per_film.orderBy(*order).limit(k)
+    checkpoint_root(spark)
+    top = per_film.orderBy(*order).limit(k).checkpoint()
+    # Only metadata rows of these films are reconciled.
+    raw = tables.metadata(spark, tables_dir)
+    rows = raw.join(top, integer_text(raw["id"]) == top["movieId"], "left_semi")
     titles = (
-        reconcile.reconcile(spark, tables_dir)
+        reconcile.reconcile_frames(tables.pages(spark, tables_dir), rows)
         .where(F.col("kaggle_id").isNotNull())
         .groupBy(F.col("kaggle_id").alias("movieId"))
         .agg(F.min("title").alias("title"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelclean.functions.text import parse_release_date
 from reelclean.functions.variants import is_array, variant_string
 from reelclean.operators.profile import constant_columns, null_profile, pair_density, top_values, value_counts
 from reelclean.operators.rows import differs, drop_where, rows_where
@@ -199,38 +200,30 @@ def source_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: rows per source, joined, bad matches, movies and unmatched on each side.
 
-    Three one-row aggregations, each a scalar subquery: catalog rows with
-    their match flag, metadata rows with theirs, and join rows with their
-    bad-match flag.  Key sides are reduced to distinct keys before the
-    semi-joins.
+    Each source is read once and reduced to counts per film key.  Joined rows
+    are then sums of products, since a bad match is any late catalog row with
+    any early metadata row of the same key.
     """
-    cat = catalog.clean_catalog(spark, tables_dir)
-    meta = metadata.clean_metadata(spark, tables_dir)
-    joined = join_sources(cat, meta)
-    cat_keys = cat.select(F.col("imdb_id").alias("k")).distinct()
-    meta_keys = meta.select(F.col("imdb_id").alias("k")).distinct()
-
-    def matched(side: DataFrame, other_keys: DataFrame) -> Column:
-        flagged = side.join(
-            other_keys.withColumn("_hit", F.lit(True)), side["imdb_id"].eqNullSafe(other_keys["k"]), "left"
+    late = F.col("release_date") > F.lit(R.BAD_MATCH_CATALOG_AFTER).cast("date")
+    early = F.col("release_date") < F.lit(R.BAD_MATCH_METADATA_BEFORE).cast("date")
+
+    def per_key(rows: DataFrame, side: str, dated: Column) -> DataFrame:
+        return rows.groupBy(F.col("imdb_id").alias(f"{side}_key")).agg(
+            F.count(F.lit(1)).alias(side), F.count_if(dated).alias(f"{side}_dated")
         )
-        return flagged.agg(
-            F.struct(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_hit").isNull()).alias("unmatched"))
-        ).scalar()
-
-    c = matched(cat.select("imdb_id"), meta_keys)
-    m = matched(meta.select("imdb_id"), cat_keys)
-    j = joined.agg(
-        F.struct(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(bad_match(joined), F.lit(False))).alias("bad"))
-    ).scalar()
-    return spark.range(1).select(
-        c["rows"].alias("catalog_rows"),
-        m["rows"].alias("metadata_rows"),
-        j["rows"].alias("joined_rows"),
-        j["bad"].alias("bad_matches"),
-        (j["rows"] - j["bad"]).alias("movies_rows"),
-        c["unmatched"].alias("catalog_unmatched"),
-        m["unmatched"].alias("metadata_unmatched"),
+
+    c = per_key(catalog.clean_catalog(spark, tables_dir), "c", late)
+    m = per_key(metadata.clean_metadata(spark, tables_dir), "m", early)
+    both = c.join(m, c["c_key"].eqNullSafe(m["m_key"]), "full")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    return both.agg(
+        total("c").alias("catalog_rows"),
+        total("m").alias("metadata_rows"),
+        total(F.col("c") * F.col("m")).alias("joined_rows"),
+        total(F.col("c_dated") * F.col("m_dated")).alias("bad_matches"),
+        total(F.col("c") * F.col("m") - F.col("c_dated") * F.col("m_dated")).alias("movies_rows"),
+        total(F.when(F.col("m").isNull(), F.col("c"))).alias("catalog_unmatched"),
+        total(F.when(F.col("c").isNull(), F.col("m"))).alias("metadata_unmatched"),
     )
 
 
@@ -243,18 +236,17 @@ def catalog_unmatched_films(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of the catalog's Language value over reconciled films; lists count as one value."""
-    kept = catalog.kept_films(spark, tables_dir).select(
+    record, language = F.col("record"), F.element_at("record", F.lit(R.LANGUAGE_KEY))
+    cat = catalog.kept_films(spark, tables_dir).select(
         "imdb_id",
-        variant_string(F.element_at("record", F.lit(R.LANGUAGE_KEY))).alias("value_text"),
-        F.when(
-            is_array(F.element_at("record", F.lit(R.LANGUAGE_KEY))),
-            F.try_variant_get(F.element_at("record", F.lit(R.LANGUAGE_KEY)), "$", "array<string>"),
-        ).alias("value_list"),
+        parse_release_date(catalog.release_text(record))["release_date"].alias("release_date"),
+        variant_string(language).alias("value_text"),
+        F.when(is_array(language), F.try_variant_get(language, "$", "array<string>")).alias("value_list"),
     )
-    movies = reconcile(spark, tables_dir).select("imdb_id")
-    joined = movies.join(kept, movies["imdb_id"].eqNullSafe(kept["imdb_id"]), "left")
+    joined = join_sources(cat, metadata.clean_metadata(spark, tables_dir).select("imdb_id", "release_date"))
+    kept = drop_where(joined, bad_match(joined))
     return (
-        joined.groupBy("value_text", "value_list")
+        kept.groupBy(F.col("c_value_text").alias("value_text"), F.col("c_value_list").alias("value_list"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .orderBy(F.desc("rows"), "value_text", "value_list")
     )

@@ -1,10 +1,10 @@
-"""Session-level helpers: where durable intermediate state lives.
+"""Session-level helpers: where intermediate results and durable state live.
 
 Nothing here creates a session; every job receives the caller's
-``SparkSession``.  Durable state (streaming checkpoints, staged load batches,
-lineage cuts) goes under the folder the cluster names in
-``spark.checkpoint.dir``.  Only when that setting is absent do we pick a
-folder below the warehouse directory, which is shared storage on a cluster.
+``SparkSession``.  Both kinds of files go under the folder that the cluster
+names in ``spark.checkpoint.dir``, which every machine can reach.  Spark adds a
+new folder there for each application; lineage cuts go into it, while progress
+that has to outlive a session is kept beside it.
 """
 
 from __future__ import annotations
@@ -14,27 +14,47 @@ import hashlib
 from pyspark.sql import SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting one only if none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
+def _configured_root(spark: SparkSession) -> str:
+    """The shared folder as configured, without Spark's folder for this application."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
+    own = spark.sparkContext.getCheckpointDir()
+    if own:
+        return own.rstrip("/").rpartition("/")[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """This application's folder for lineage cuts, set from the configuration if Spark has none yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_configured_root(spark))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def state_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """A stable folder for one job's durable state, keyed by what the job reads.
 
-    The same job over the same inputs always gets the same folder, so a
-    restarted job finds its own progress; different inputs never share state.
+    The same job over the same inputs gets the same folder in every session,
+    so a restarted job finds its own progress; different inputs never share
+    state.
     """
     digest = hashlib.sha1("\x1f".join(identity).encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/reelclean/{job}/{digest}"
+    return f"{_configured_root(spark)}/reelclean/{job}/{digest}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote earlier in the same run."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -10,10 +10,32 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_TYPE = "map<string,variant>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Closes the object that a record is wrapped in; text after the record would come before it.
+CLOSING_KEY = "end of record"
+
+
+def last_of_repeated_keys(record: Column) -> Column:
+    """The record with each key once, holding the last value written for it."""
+    keys = F.map_keys(record)
+    last = lambda entry, at: at == F.size(keys) - F.array_position(F.reverse(keys), entry.key)
+    single = F.map_from_entries(F.filter(F.map_entries(record), last))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), single).otherwise(record)
+
+
+def one_object(text: Column) -> Column:
+    """The record in a text that is exactly one JSON object, else null.
+
+    The parser stops at the end of the first value, so the text is put inside
+    another object whose last key is only reached if nothing else follows.
+    """
+    wrapped = F.concat(F.lit('{"record":'), text, F.lit(f',"{CLOSING_KEY}":1}}'))
+    parsed = F.from_json(wrapped, f"record {RECORD_TYPE}, `{CLOSING_KEY}` int", STRICT_JSON)
+    return F.when(parsed[CLOSING_KEY] == 1, parsed["record"])
 
 
 @dataclass(frozen=True)
@@ -40,8 +62,8 @@ def parse_records(
     parsed = df.select(
         F.col(ordinal_col),
         F.col(text_col).alias("_text"),
-        F.from_json(F.col(text_col), RECORD_TYPE).alias("record"),
-    )
+        one_object(F.col(text_col)).alias("record"),
+    ).withColumn("record", last_of_repeated_keys(F.col("record")))
     good_cols = [ordinal_col, "record"] + ([F.col("_text").alias("record_text")] if keep_text else [])
     good = parsed.where(F.col("record").isNotNull()).select(*good_cols)
     bad = parsed.where(F.col("record").isNull()).select(
@@ -50,29 +72,26 @@ def parse_records(
     return ParsedRecords(good, bad)
 
 
-def record_keys(record: str = "record"):
+def record_keys(record: Column) -> Column:
     """Distinct top-level key names of a record, sorted by code point."""
-    return F.array_sort(F.array_distinct(F.map_keys(F.col(record))))
+    return F.array_sort(F.array_distinct(F.map_keys(record)))
 
 
-def read_json_array_files(spark: SparkSession, path: str) -> ParsedRecords:
-    """Read files that each hold one JSON array of objects.
+def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """``(page_seq, record)`` from files that each hold one JSON array: the elements as JSON text.
 
-    Each file is one task (an array is not splittable), so the result is
-    repartitioned by nothing here; callers scale through many files.  The
-    ordinal is (file, position in the array), which keeps file order.
+    An array cannot be split, so each file is read by one task and has to fit
+    into its memory; use JSON Lines for large inputs.  ``page_seq`` follows
+    file names and positions.  A file that is no array raises an error.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value")
-    )
-    arrays = raw.select(
-        "file", F.from_json("value", f"array<{RECORD_TYPE}>").alias("items"), "value"
+    items = F.from_json("value", "array<string>", STRICT_JSON)
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), items.alias("items"))
+    names = sorted(row["file"] for row in files.select("file").distinct().collect())
+    place = F.array_position(F.array(*map(F.lit, names)), F.col("file")) - 1
+    checked = F.coalesce("items", F.raise_error(F.concat(F.lit("no JSON array: "), "file")).cast("array<string>"))
+    return files.select(place.alias("place"), F.posexplode(checked).alias("at", "record")).select(
+        (F.col("place") * (1 << 32) + F.col("at")).alias("page_seq"), "record"
     )
-    good = arrays.where(F.col("items").isNotNull()).select(
-        "file", F.posexplode("items").alias("pos", "record")
-    )
-    bad = arrays.where(F.col("items").isNull()).select("file", F.col("value").alias("record"))
-    return ParsedRecords(good, bad)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> ParsedRecords:
@@ -87,7 +106,7 @@ def read_json_lines(spark: SparkSession, path: str) -> ParsedRecords:
         F.monotonically_increasing_id().alias("row"),
         F.col("value"),
     )
-    parsed = raw.select("file", "block", "row", "value", F.from_json("value", RECORD_TYPE).alias("record"))
+    parsed = raw.select("file", "block", "row", "value", last_of_repeated_keys(one_object(F.col("value"))).alias("record"))
     good = parsed.where(F.col("record").isNotNull()).drop("value")
     bad = parsed.where(F.col("record").isNull()).select("file", "block", "row", F.col("value").alias("record"))
     return ParsedRecords(good, bad)

@@ -12,13 +12,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from reelclean.session import remove_own_folder
+
 MAX_BATCH_ROWS = 1_000_000
 
+# Folders of the table versions that this process wrote, oldest first.
+_written: dict[str, list[str]] = {}
+
 
 def ensure_database(spark: SparkSession, name: str) -> None:
     db = name.split(".")[0] if "." in name else None
@@ -30,59 +34,62 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def _default_location(spark: SparkSession, name: str) -> str:
-    parts = name.split(".")
-    db, table = (parts[0], parts[1]) if len(parts) == 2 else (spark.catalog.currentDatabase(), parts[0])
-    return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{table}"
-
-
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _writer(df: DataFrame, max_batch_rows: int | None):
-    w = df.write
-    if max_batch_rows:
-        w = w.option("maxRecordsPerFile", max_batch_rows)
-    return w
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one version of a table, below its database's location."""
+    database, _, table = name.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{location.rstrip('/')}/{table}_versions/{uuid.uuid4().hex}"
 
 
-def _create(df: DataFrame, name: str, fmt: str, max_batch_rows: int | None) -> None:
-    """Create a table from ``df``; if files from an earlier catalog remain at its location, adopt them first."""
-    spark = df.sparkSession
-    try:
-        _writer(df, max_batch_rows).format(fmt).saveAsTable(name)
-    except PySparkException as e:
-        if "LOCATION_ALREADY_EXISTS" not in str(e):
-            raise
-        location = _default_location(spark, name)
-        spark.sql(f"CREATE TABLE {_quoted(name)} USING {fmt} LOCATION '{location}'")
-        _writer(df, max_batch_rows).insertInto(name, overwrite=True)
+def point_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
+    """Make a catalog table show the files at ``location``, creating or redefining it as needed."""
+    ensure_database(spark, name)
+    if table_exists(spark, name):
+        if spark.table(name).dtypes == spark.read.format(fmt).load(location).dtypes:
+            spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {_quoted(name)}")
+    spark.sql(f"CREATE TABLE {_quoted(name)} USING {fmt} LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
 
 
 def replace_rows(df: DataFrame, name: str, fmt: str = "parquet", max_batch_rows: int | None = MAX_BATCH_ROWS) -> None:
-    """Replace every row of a table, keeping its definition; create it when absent.
-
-    Each output file (the unit a reader or a retry sees) holds at most
-    ``max_batch_rows`` rows.
+    """Replace every row of a table, creating it when absent.
+
+    The rows are written in full to a fresh folder before the table is pointed
+    at it, so readers see the old rows or the new ones, and a failed write
+    leaves the table as it was.  ``df`` may read the table itself.  Each output
+    file (the unit a reader or a retry sees) holds at most ``max_batch_rows``
+    rows.  The version before stays for readers that have begun; older ones that
+    this process wrote are removed, those of earlier sessions stay for their
+    owner.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
-    if table_exists(spark, name):
-        _writer(df, max_batch_rows).insertInto(name, overwrite=True)
-    else:
-        _create(df, name, fmt, max_batch_rows)
-    spark.catalog.refreshTable(name)
+    target = _new_folder(spark, name)
+    writer = df.write.option("maxRecordsPerFile", max_batch_rows) if max_batch_rows else df.write
+    writer.format(fmt).save(target)
+    point_table(spark, name, target, fmt)
+    versions = _written.setdefault(name, [])
+    versions.append(target)
+    while len(versions) > 2:
+        remove_own_folder(spark, versions.pop(0))
 
 
 def append_rows(df: DataFrame, name: str, fmt: str = "parquet", max_batch_rows: int | None = MAX_BATCH_ROWS) -> None:
-    """Append rows to a table, creating it on first use."""
+    """Append rows to a table, matching columns by name; create it on first use."""
     spark = df.sparkSession
-    ensure_database(spark, name)
-    if table_exists(spark, name):
-        _writer(df, max_batch_rows).insertInto(name)
-    else:
-        _create(df, name, fmt, max_batch_rows)
+    if not table_exists(spark, name):
+        replace_rows(df, name, fmt, max_batch_rows)
+        return
+    rows = df.select([F.col(f"`{column}`") for column in spark.table(name).columns])
+    writer = rows.write.option("maxRecordsPerFile", max_batch_rows) if max_batch_rows else rows.write
+    writer.insertInto(name)
     spark.catalog.refreshTable(name)
 
 
@@ -92,26 +99,6 @@ def stored_rows(spark: SparkSession, name: str) -> int:
     return spark.table(name).count()
 
 
-def swap_in(df: DataFrame, name: str, base_location: str, fmt: str = "parquet") -> None:
-    """Atomically replace a table's content with ``df``.
-
-    The new content is written in full to a fresh folder below
-    ``base_location``; only after that write has committed is the table
-    pointed at it, in one catalog operation.  Readers see the old content
-    or the new, never a mix, and a failed write leaves the table untouched.
-    ``df`` may read the table itself.
-    """
-    spark = df.sparkSession
-    ensure_database(spark, name)
-    target = f"{base_location.rstrip('/')}/version={uuid.uuid4().hex}"
-    df.write.format(fmt).save(target)
-    if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{target}'")
-    else:
-        spark.sql(f"CREATE TABLE {_quoted(name)} USING {fmt} LOCATION '{target}'")
-    spark.catalog.refreshTable(name)
-
-
 # ---------------------------------------------------------------- JDBC
 
 

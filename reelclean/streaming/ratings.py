@@ -6,10 +6,11 @@ stopped and restarted at any time:
 
 * appends go to a file sink, whose commit log makes each micro-batch
   visible exactly once;
-* keyed state (per-film distributions, current rating per user and film)
-  is a streaming aggregation whose changed rows each micro-batch are
-  written to that batch's own folder with an overwrite, so a replayed
-  batch replaces itself; the current table is the latest row per key.
+* per-film distributions and daily counts are streaming aggregations whose
+  changed rows each micro-batch are written to that batch's own folder with
+  an overwrite, so a replayed batch replaces itself; the current table is the
+  latest row per key;
+* current ratings are merged into a table version per micro-batch.
 """
 
 from __future__ import annotations
@@ -20,16 +21,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelclean.functions.time import utc_date
 from reelclean.plans.tables import RATINGS_SCHEMA
+from reelclean.session import remove_own_folder
 
+CURRENT_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint, versions bigint"
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
 
-def ratings_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """New Parquet rating files in ``folder`` as a stream, with the fixed ratings schema."""
-    reader = spark.readStream.schema(RATINGS_SCHEMA).option("pathGlobFilter", glob)
+def file_or_folder(path: str) -> str:
+    """A pattern that only ``path`` matches: a stream takes a single file by pattern, not by name."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def ratings_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rating files at ``path`` as a stream, with the fixed ratings schema.
+
+    ``path`` is a folder that files keep arriving in, or a single file.
+    """
+    reader = spark.readStream.schema(RATINGS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(file_or_folder(path))
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -67,14 +78,43 @@ def distribution_updates(stream: DataFrame) -> DataFrame:
     return usable.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("ratings"))
 
 
-def current_rating_updates(stream: DataFrame) -> DataFrame:
-    """Current rating per (user, film): largest timestamp, then largest rating; versions received."""
-    usable = stream.where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
-    return usable.groupBy("userId", "movieId").agg(
-        F.max(F.struct("timestamp", "rating")).alias("_latest"), F.count(F.lit(1)).alias("versions")
+def latest_ratings(rows: DataFrame) -> DataFrame:
+    """One row per (user, film): largest timestamp, then largest rating, and the sum of ``versions``."""
+    return rows.groupBy("userId", "movieId").agg(
+        F.max(F.struct("timestamp", "rating")).alias("_latest"), F.sum("versions").alias("versions")
     ).select("userId", "movieId", "_latest.rating", "_latest.timestamp", "versions")
 
 
+def merge_current_ratings(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge every micro-batch into a table with one current rating per (user, film).
+
+    Micro-batch ``n`` merges the table ``out/version=n-1`` with its own rows
+    into ``out/version=n``.  A replayed batch starts from the same older table,
+    so nothing counts twice, and the stream itself keeps no state.  Versions
+    that this run no longer needs are removed.
+    """
+    spark, written = stream.sparkSession, []
+
+    def merge(batch: DataFrame, number: int) -> None:
+        usable = batch.where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
+        rows = usable.withColumn("versions", F.lit(1).cast("bigint"))
+        if number:
+            rows = rows.unionByName(spark.read.schema(CURRENT_SCHEMA).parquet(f"{out}/version={number - 1}"))
+        latest_ratings(rows).write.mode("overwrite").parquet(f"{out}/version={number}")
+        written.append(f"{out}/version={number}")
+        # The checkpoint may still replay the last batch, which needs the version before it.
+        if len(written) > 2:
+            remove_own_folder(spark, written.pop(0))
+
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), available_now)
+
+
+def latest_version(spark: SparkSession, out: str) -> str:
+    """Folder of the newest table version."""
+    versions = spark.read.schema(f"{CURRENT_SCHEMA}, version bigint").parquet(out)
+    return f"{out}/version={versions.agg(F.max('version')).first()[0] or 0}"
+
+
 def append_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append every arriving row unchanged to a Parquet file sink (exactly once)."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
@@ -91,7 +131,10 @@ def dedup_stream(stream: DataFrame) -> DataFrame:
 
 
 def daily_counts(stream: DataFrame, watermark: str = "2 days") -> DataFrame:
-    """Ratings per UTC day; rows later than the watermark allows are discarded."""
+    """Ratings per UTC day; rows later than the watermark allows are discarded.
+
+    In update mode every day is reported as it grows, the newest ones included.
+    """
     timed = stream.withColumn("rated_at", F.timestamp_seconds("timestamp"))
     return (
         timed.withWatermark("rated_at", watermark)

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from reelclean.operators.graph import bipartite_components
+from reelclean.operators.graph import bipartite_components, connected_components
 from reelclean.plans import metadata, model, ratings, ratings_approx, tables
 
 
@@ -80,6 +80,12 @@ def test_components_match_union_find(spark):
     assert got == _union_find(edges)
 
 
+def test_long_chains_have_no_limit(spark):
+    chain = spark.range(1000).selectExpr("(id * 389) % 1001 AS a", "((id + 1) * 389) % 1001 AS b")
+    got = connected_components(chain, "a", "b").collect()
+    assert len(got) == 1001 and {r["component"] for r in got} == {0}
+
+
 def test_identity_components_on_tables(spark, data_dir):
     d = f"{data_dir}/odd"
     got = {r["id"]: r for r in metadata.metadata_identity_components(spark, d).collect()}

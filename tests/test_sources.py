@@ -3,26 +3,93 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from reelclean.functions import casts
 from reelclean.operators import profile
-from reelclean.operators.records import records_to_columns
-from reelclean.sources.records import read_json_array_files, read_json_lines
+from reelclean.operators.records import key_presence, records_to_columns
+from reelclean.operators.rows import dense_index
+from reelclean.plans import metadata
+from reelclean.plans.tables import RATINGS_SCHEMA
+from reelclean.sources.delimited import read_dirty_csv, read_typed_csv
+from reelclean.sources.records import parse_records, read_json_lines, read_record_arrays
 
 
-def test_json_array_files_keep_order_and_quarantine(spark, scratch):
+def test_json_array_files_keep_order(spark, scratch):
     folder = f"{scratch}/arrays"
     os.makedirs(folder, exist_ok=True)
-    # Made-up records; the second file is deliberately cut off.
-    with open(f"{folder}/a.json", "w") as f:
-        json.dump([{"b": 1, "B": "x"}, {"a": None}, {"a": ["p", "q"]}], f)
-    with open(f"{folder}/b.json", "w") as f:
-        f.write('[{"a": 1}, {"a":')
-    parsed = read_json_array_files(spark, folder)
-    rows = parsed.records.orderBy("file", "pos").collect()
-    assert [r["pos"] for r in rows] == [0, 1, 2]
-    assert sorted(rows[0]["record"].keys()) == ["B", "b"]
-    assert parsed.quarantine.count() == 1
+    # Made-up records.
+    for name, items in (("b", [{"z": 1}]), ("a", [{"b": 1, "B": "x"}, {"a": None}, {"a": ["p", "q"]}])):
+        with open(f"{folder}/{name}.json", "w") as f:
+            json.dump(items, f)
+    rows = read_record_arrays(spark, folder).orderBy("page_seq").collect()
+    assert [json.loads(r["record"]) for r in rows] == [{"b": 1, "B": "x"}, {"a": None}, {"a": ["p", "q"]}, {"z": 1}]
+
+
+def test_cut_json_array_raises(spark, scratch):
+    with open(f"{scratch}/cut.json", "w") as f:
+        f.write('[{"a": 1}, {"a":')  # deliberately cut off
+    with pytest.raises(Exception, match="no JSON array"):
+        read_record_arrays(spark, f"{scratch}/cut.json").collect()
+
+
+def test_only_whole_objects_are_records(spark):
+    # Deliberately broken records beside good ones.
+    good = ['{"a":1}', ' {"a":[1,{"x":2}]} ', "{}", '{"a":1,"b":null,"a":"z"}']
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', "{'a':1}", '{"a":NaN}', "[1]", "3", "null", "", '{"a":']
+    df = spark.createDataFrame(list(enumerate(good + bad)), "page_seq long, record string")
+    parsed = parse_records(df)
+    assert [r["record"] for r in parsed.quarantine.orderBy("page_seq").collect()] == bad
+    rows = [dict(r) for r in parsed.records.orderBy("page_seq").select(F.expr("transform_values(record, (k, v) -> to_json(v))").alias("r")).toPandas()["r"]]
+    assert rows[3] == {"a": '"z"', "b": "null"} and rows[2] == {}
+    presence = {r["key_name"]: r["records"] for r in key_presence(parsed.records).collect()}
+    assert presence == {"a": 3, "b": 1}
+
+
+def test_dirty_csv_keeps_text_and_short_rows(spark, scratch):
+    with open(f"{scratch}/dirty.csv", "w") as f:
+        f.write('x,y,z\n"a, ""b""\nc",NaN,1\nn/a\n NA ,null,nul\n')
+    rows = [tuple(r) for r in read_dirty_csv(spark, f"{scratch}/dirty.csv", ["x", "y", "z"]).collect()]
+    assert rows == [('a, "b"\nc', None, "1"), (None, None, None), (" NA ", None, "nul")]
+
+
+def test_typed_csv(spark, scratch):
+    with open(f"{scratch}/typed.csv", "w") as f:
+        f.write("userId,movieId,rating,timestamp\n1,,4.5,7\n")
+    assert tuple(read_typed_csv(spark, f"{scratch}/typed.csv", RATINGS_SCHEMA).first()) == (1, None, 4.5, 7)
+    with pytest.raises(Exception):
+        read_typed_csv(spark, f"{scratch}/no_such.csv", RATINGS_SCHEMA)
+
+
+def test_columns_of_keys_that_differ_by_case(spark, scratch):
+    df = spark.createDataFrame([(1, '{"Date": "x", "date": "y", "DATE": "z", "seq": 4}')], "seq long, t string")
+    wide = records_to_columns(df.select("seq", F.from_json("t", "map<string,variant>").alias("record")), "seq")
+    wide.write.parquet(f"{scratch}/wide")
+    stored = spark.read.parquet(f"{scratch}/wide")
+    values = {field.metadata["key"]: stored.first()[field.name] for field in stored.schema.fields[1:]}
+    assert values == {"Date": "x", "date": "y", "DATE": "z", "seq": "4"}
+
+
+def test_casts_reject_a_final_line_break(spark):
+    df = spark.createDataFrame([("123\n", "1.5\n", "2000-01-02\n")], "i string, d string, t string")
+    assert tuple(df.select(casts.integer_text(F.col("i")), casts.decimal_text(F.col("d")), casts.iso_date_text(F.col("t"))).first()) == (None,) * 3
+
+
+def test_sample_does_not_depend_on_splits(spark, data_dir):
+    def drawn(split):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        return sorted(map(repr, metadata.metadata_sample(spark, f"{data_dir}/sf0.1").collect()))
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    first, second = drawn("64k"), drawn(before)
+    assert first == second and len(first) == 5
+
+
+def test_dense_index_has_no_gaps(spark):
+    df = spark.range(0, 3_000_000_000 * 50, 3_000_000_000).union(spark.range(3)).repartition(7)
+    numbers = [r["n"] for r in dense_index(df, "id", "n").collect()]
+    assert sorted(numbers) == list(range(52))
 
 
 def test_json_lines(spark, scratch):

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelclean.plans import catalog, tables
 from reelclean.plans import ratings as batch_ratings
-from reelclean.plans import tables
+from reelclean.session import state_folder
 from reelclean.streaming import catalog as cstream
+from reelclean.streaming import jobs
 from reelclean.streaming import ratings as rstream
 
 
@@ -47,12 +49,37 @@ def test_distribution_equals_batch(spark, arrivals, scratch):
 def test_upsert_equals_latest(spark, arrivals, scratch):
     union, src = _stream_folder(spark, arrivals, scratch, "ups")
     out, ckpt = f"{scratch}/ups_out", f"{scratch}/ups_ckpt"
-    s = spark.readStream.schema(tables.RATINGS_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(union)
-    rstream.write_update_log(rstream.current_rating_updates(s), out, ckpt)
-    got = rstream.read_update_log(spark, out, ["userId", "movieId"], "userId bigint, movieId bigint, rating double, timestamp bigint, versions bigint")
+    for _ in range(2):
+        s = spark.readStream.schema(tables.RATINGS_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(union)
+        rstream.merge_current_ratings(s, out, ckpt)
+    got = spark.read.parquet(rstream.latest_version(spark, out))
     assert _sorted(got.collect()) == _sorted(batch_ratings.latest_per_pair(src).collect())
 
 
+@pytest.mark.parametrize("folder", [False, True])
+def test_jobs_read_files_and_folders(spark, data_dir, scratch, folder):
+    """A second run in a new session resumes and changes nothing."""
+    source = f"{data_dir}/odd"
+    if folder:
+        source = f"{scratch}/as_folders"
+        for name in ("film_ratings", "film_pages"):
+            spark.read.parquet(f"{data_dir}/odd/{name}.parquet").repartition(3).write.parquet(f"{source}/{name}.parquet")
+    ratings = tables.ratings(spark, source)
+    timed = ratings.groupBy(F.timestamp_seconds("timestamp").cast("date").alias("day")).agg(F.count("*").alias("ratings"))
+    for session in (spark, spark.newSession()):
+        assert _sorted(jobs.ratings_stream_load(session, source).collect()) == _sorted(ratings.collect())
+        assert jobs.catalog_stream_ingest(session, source).count() == catalog.catalog_records_read(spark, source).count()
+        days = jobs.ratings_daily_counts_watermark(session, source)
+        assert days.agg(F.max("day")).first() == timed.agg(F.max("day")).first()
+        if not folder:  # one file is one batch, so no row is late
+            assert _sorted(days.collect()) == _sorted(timed.collect())
+
+
+def test_state_folder_is_the_same_in_every_session(spark):
+    root = spark.sparkContext.getCheckpointDir().rpartition("/")[0]
+    assert state_folder(spark, "job", "a").startswith(f"{root.removeprefix('file:')}/reelclean/job/")
+
+
 def test_load_and_dedup(spark, arrivals, scratch):
     union, src = _stream_folder(spark, arrivals, scratch, "app")
     for name, build, expected in [
@@ -68,12 +95,10 @@ def test_load_and_dedup(spark, arrivals, scratch):
 
 
 def test_catalog_ingest(spark, data_dir, scratch):
-    from reelclean.plans import catalog
-
     src = f"{data_dir}/odd"
     out = f"{scratch}/ingest"
     for _ in range(2):
-        s = cstream.pages_stream(spark, src, glob="film_pages*.parquet")
+        s = cstream.pages_stream(spark, f"{src}/film_pages.parquet")
         cstream.ingest_records(s, f"{out}/parsed", f"{out}/quarantine", f"{out}/ckpt")
     got = cstream.read_ingested(spark, f"{out}/parsed")
     assert _sorted(got.collect()) == _sorted(catalog.catalog_records_read(spark, src).collect())
