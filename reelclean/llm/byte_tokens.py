@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 CHUNK_START = re.compile(r"(?= \S)")
 SPACE_RUN = re.compile(r" (?!\S)")
 
