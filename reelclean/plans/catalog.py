@@ -404,6 +404,34 @@ def running_time_residue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def first_box_office_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first box office text with a hyphen, before ranges are collapsed."""
+    value = variant_text(raw(F.col("record"), R.BOX_OFFICE_KEY)).alias("value")
+    rows = _parse_rows(spark, tables_dir).select("page_seq", value)
+    return rows.where(F.col("value").contains("-")).orderBy("page_seq").limit(1)
+
+
+def catalog_scrape_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that were added, removed or changed since the previous record of the same film."""
+    order = Window.partitionBy("imdb_id").orderBy("page_seq")
+    pairs = (
+        keyed_films(spark, tables_dir).where(F.col("imdb_id").isNotNull())
+        .select(
+            "imdb_id", "page_seq", F.lag("page_seq").over(order).alias("previous_page_seq"),
+            F.col("record").alias("new"), F.lag("record").over(order).alias("old"),
+        )
+        .where(F.col("previous_page_seq").isNotNull())
+        .withColumn("key_name", F.explode(F.array_union(F.map_keys("new"), F.map_keys("old"))))
+    )
+    in_old, in_new = (F.map_contains_key(side, F.col("key_name")) for side in ("old", "new"))
+    old, new = F.col("old")[F.col("key_name")], F.col("new")[F.col("key_name")]
+    change = F.when(~in_old, "added").when(~in_new, "removed").when(F.to_json(old) != F.to_json(new), "changed")
+    return pairs.select(
+        "imdb_id", "page_seq", "previous_page_seq", "key_name", change.alias("change"),
+        variant_scalar_text(old).alias("old_value"), variant_scalar_text(new).alias("new_value"),
+    ).where(F.col("change").isNotNull())
+
+
 def parse_form_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed field and form, how many string or list values it matched."""
     m = F.col("record")

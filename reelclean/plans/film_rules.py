@@ -68,6 +68,7 @@ LIST_FIELDS = {
 BOX_OFFICE_KEY = "Box office"
 BUDGET_KEY = "Budget"
 LANGUAGE_KEY = "Language"
+YEAR_KEY = "year"
 RELEASE_KEY = "Release date"
 RUNNING_TIME_KEY = "Running time"
 

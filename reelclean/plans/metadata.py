@@ -8,6 +8,9 @@ shape check, so one bad cell never fails the job or another column.
 
 from __future__ import annotations
 
+import ast
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,3 +151,49 @@ def metadata_identity_components(spark: SparkSession, tables_dir: str) -> DataFr
         F.count_distinct("id").alias("ids"), F.count_distinct("imdb_id").alias("imdb_ids")
     )
     return comp.join(sizes, "component").select("id", "component", "ids", "imdb_ids")
+
+
+# Columns that hold a list of dictionaries, or one dictionary, as a Python literal, and each one's code member.
+NESTED_COLUMNS = {
+    "genres": "id", "production_companies": "id", "production_countries": "iso_3166_1",
+    "spoken_languages": "iso_639_1", "belongs_to_collection": "id",
+}
+COLLECTION_COLUMN = "belongs_to_collection"
+
+
+def literal_entries(text: str | None, field: str) -> list[dict]:
+    """``position, code, name`` of the dictionaries in a literal; one empty entry for any other text."""
+    if text is None:
+        return []
+    unreadable = [{"position": None, "code": None, "name": None}]
+    try:
+        value = ast.literal_eval(text.strip())
+    except (ValueError, SyntaxError, MemoryError, RecursionError):
+        return unreadable
+    entries = [value] if field == COLLECTION_COLUMN else value
+    if not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
+        return unreadable
+    text_of = lambda member: None if member is None else str(member)
+    return [
+        {"position": at, "code": text_of(entry.get(NESTED_COLUMNS[field])), "name": text_of(entry.get("name"))}
+        for at, entry in enumerate(entries)
+    ]
+
+
+def nested_values(cleaned: DataFrame) -> DataFrame:
+    """One row per metadata row, nested column and dictionary in it."""
+    cells = F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).alias("text")) for name in NESTED_COLUMNS])
+
+    @F.pandas_udf("array<struct<position: int, code: string, name: string>>")
+    def entries(texts: pd.Series, fields: pd.Series) -> pd.Series:
+        return pd.Series([literal_entries(text, field) for text, field in zip(texts, fields)], dtype=object)
+
+    return (
+        cleaned.select(F.col("id").alias("kaggle_id"), F.inline(cells)).where(F.col("text").isNotNull())
+        .select("kaggle_id", "field", F.inline(entries("text", "field")))
+    )
+
+
+def metadata_nested_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genres, companies, countries, languages and collections of the metadata as rows."""
+    return nested_values(clean_metadata(spark, tables_dir))

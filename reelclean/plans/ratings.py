@@ -358,6 +358,29 @@ def film_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_rating_counts(reconcile.reconcile(spark, tables_dir), tables.ratings(spark, tables_dir))
 
 
+def genre_yearly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre and UTC year: ratings, films, users and mean rating; films without a genre under null.
+
+    Ratings are first summed per film, year and user, so only those sums are
+    repeated for each genre of a film.
+    """
+    nested = metadata.metadata_nested_values(spark, tables_dir)
+    genres = (
+        nested.where((F.col("field") == "genres") & F.col("name").isNotNull())
+        .groupBy(F.col("kaggle_id").alias("movieId")).agg(F.collect_set("name").alias("genres"))
+    )
+    sums = usable(tables.ratings(spark, tables_dir)).groupBy(
+        "movieId", utc_year(F.col("timestamp")).alias("year"), "userId"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    return (
+        sums.join(genres, "movieId", "left").withColumn("genre", F.explode_outer("genres"))
+        .groupBy("genre", "year").agg(
+            F.sum("n").alias("ratings"), F.count_distinct("movieId").alias("films"),
+            F.count_distinct("userId").alias("users"), (F.sum("s") / F.sum("n")).alias("mean_rating"),
+        )
+    )
+
+
 def language_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per original language of reconciled films: films, total ratings and mean rating.
 

@@ -13,14 +13,15 @@ measured sizes, so a small side is broadcast and a large one is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelclean.functions.text import parse_release_date
-from reelclean.functions.variants import is_array, variant_string
+from reelclean.functions.variants import is_array, variant_kind, variant_string
 from reelclean.operators.profile import constant_columns, null_profile, pair_density, top_values, value_counts
+from reelclean.operators.records import filter_by_keys
 from reelclean.operators.rows import differs, drop_where, rows_where
-from reelclean.plans import catalog, metadata
+from reelclean.plans import catalog, metadata, tables
 from reelclean.plans import film_rules as R
 
 
@@ -234,6 +235,34 @@ def catalog_unmatched_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.join(mk, cat["imdb_id"].eqNullSafe(mk["k"]), "left_anti").select("imdb_id", "page_seq", "title")
 
 
+def plain_title(title: Column) -> Column:
+    """A title for comparison: lower case, single spaces, without a final "(film)"; null when nothing is left."""
+    joined = F.trim(F.regexp_replace(F.lower(title), r"(?U)\s+", " "))
+    short = F.regexp_replace(joined, r" ?\(film\)\z", "")
+    return F.when(short != "", short)
+
+
+def film_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata films with the title and year of scraped films whose key finds no metadata."""
+    meta = metadata.clean_metadata(spark, tables_dir)
+    record, year = F.col("record"), F.element_at("record", F.lit(R.YEAR_KEY))
+    number = F.when(variant_kind(year) == "number", F.try_variant_get(year, "$", "double"))
+    pages = catalog.parse_pages(tables.pages(spark, tables_dir)).records
+    films = filter_by_keys(pages, any_of=R.DIRECTOR_KEYS, none_of=(R.SERIES_KEY,)).select(
+        "page_seq", catalog.film_key(record).alias("imdb_id"),
+        variant_string(F.element_at(record, F.lit("title"))).alias("title"), number.alias("year"),
+    )
+    keys = meta.where(F.col("imdb_id").isNotNull()).select("imdb_id").distinct()
+    lost = films.join(keys, "imdb_id", "left_anti").select("page_seq", "title", plain_title(F.col("title")).alias("plain"), "year")
+    known = meta.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("kaggle_id"), "imdb_id", plain_title(F.col("title")).alias("plain"),
+        F.year("release_date").cast("double").alias("year"),
+    )
+    matches = lost.join(known, ["plain", "year"]).groupBy("page_seq", "title", "kaggle_id").agg(F.min("imdb_id").alias("imdb_id"))
+    candidates = F.count(F.lit(1)).over(Window.partitionBy("page_seq"))
+    return matches.select("page_seq", "kaggle_id", "imdb_id", "title", candidates.alias("candidates"))
+
+
 def language_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of the catalog's Language value over reconciled films; lists count as one value."""
     record, language = F.col("record"), F.element_at("record", F.lit(R.LANGUAGE_KEY))
