@@ -20,6 +20,9 @@ from reelclean.session import remove_own_folder
 
 MAX_BATCH_ROWS = 1_000_000
 
+# Versions of a table that stay, so reads that began before a replacement can finish.
+KEPT_VERSIONS = 4
+
 # Folders of the table versions that this process wrote, oldest first.
 _written: dict[str, list[str]] = {}
 
@@ -65,9 +68,9 @@ def replace_rows(df: DataFrame, name: str, fmt: str = "parquet", max_batch_rows:
     at it, so readers see the old rows or the new ones, and a failed write
     leaves the table as it was.  ``df`` may read the table itself.  Each output
     file (the unit a reader or a retry sees) holds at most ``max_batch_rows``
-    rows.  The version before stays for readers that have begun; older ones that
-    this process wrote are removed, those of earlier sessions stay for their
-    owner.
+    rows.  Of the versions that this process wrote, the last
+    :data:`KEPT_VERSIONS` stay and older ones are removed; those of earlier
+    sessions stay for their owner.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
@@ -77,7 +80,7 @@ def replace_rows(df: DataFrame, name: str, fmt: str = "parquet", max_batch_rows:
     point_table(spark, name, target, fmt)
     versions = _written.setdefault(name, [])
     versions.append(target)
-    while len(versions) > 2:
+    while len(versions) > KEPT_VERSIONS:
         remove_own_folder(spark, versions.pop(0))
 
 
