@@ -8,11 +8,14 @@ is kept as ``map<string, variant>`` until its fields get safe names.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelclean.sources.splits import Layout, State, read_records
+
 RECORD_TYPE = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Closes the object that a record is wrapped in; text after the record would come before it.
@@ -77,20 +80,42 @@ def record_keys(record: Column) -> Column:
     return F.array_sort(F.array_distinct(F.map_keys(record)))
 
 
+# A JSON string, or the rest of a text inside one.
+STRING = re.compile(r'"[^"\\]*+(?:\\.[^"\\]*+)*+("|\\?\Z)', re.DOTALL)
+
+
+def after_brace(text: str, state: State) -> State:
+    """Open brackets, and whether a string is open, after a text and the closing brace that follows it."""
+    level, quoted = state
+    last = None
+    for last in STRING.finditer(f'"{text}' if quoted else text):
+        pass
+    quoted = last is not None and last[1] != '"'
+    outside = STRING.sub("", f'"{text}' if state[1] else text)
+    opened = sum(map(outside.count, "[{")) - sum(map(outside.count, "]}"))
+    return level + opened - (not quoted), quoted
+
+
+# The array's own bracket is open between its elements.  No brace follows its end, so one is counted too many.
+ELEMENTS = Layout("JSON array", "}", after_brace, (1, False), (-1, False))
+
+
 def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
     """``(page_seq, record)`` from files that each hold one JSON array: the elements as JSON text.
 
-    An array cannot be split, so each file is read by one task and has to fit
-    into its memory; use JSON Lines for large inputs.  ``page_seq`` follows
-    file names and positions.  A file that is no array raises an error.
+    Each file is read by many tasks.  ``page_seq`` follows file names and
+    positions.  A file that is no array raises an error.
     """
-    items = F.from_json("value", "array<string>", STRICT_JSON)
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), items.alias("items"))
-    names = sorted(row["file"] for row in files.select("file").distinct().collect())
-    place = F.array_position(F.array(*map(F.lit, names)), F.col("file")) - 1
-    checked = F.coalesce("items", F.raise_error(F.concat(F.lit("no JSON array: "), "file")).cast("array<string>"))
-    return files.select(place.alias("place"), F.posexplode(checked).alias("at", "record")).select(
-        (F.col("place") * (1 << 32) + F.col("at")).alias("page_seq"), "record"
+    # An element comes with the comma or bracket before it; elements that are no objects come with the next one.
+    found = read_records(spark, path, ELEMENTS)
+    array = F.concat(F.regexp_replace("record", r"\A\s*[\[,]", "["), F.lit("}]"))
+    ending = F.concat(F.lit("["), F.col("record"))
+    items = F.when(F.col("record").rlike(r"\A\s*[\[,]"), F.from_json(array, "array<string>", STRICT_JSON)).when(
+        F.col("record").rlike(r"\A\s*\]"), F.from_json(ending, "array<string>", STRICT_JSON)
+    )
+    checked = F.coalesce(items, F.raise_error(F.concat(F.lit("no JSON array: "), F.left("record", F.lit(80)))).cast("array<string>"))
+    return found.select("place", F.posexplode(checked).alias("at", "record")).select(
+        (F.col("place") + F.col("at")).alias("page_seq"), "record"
     )
 
 
