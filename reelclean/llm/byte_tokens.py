@@ -17,6 +17,10 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CACHED_WORDS = 1 << 18
 CHUNK_START = re.compile(r"(?= \S)")
 SPACE_RUN = re.compile(r" (?!\S)")
+# White space as the split pattern knows it.  The pattern looks ahead from every place of a run, which takes too
+# much memory for very long ones.
+LONG_RUN = 1 << 14
+LONG_SPACE = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_RUN},}}")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -41,6 +45,7 @@ class ByteTokens(dict):
             if token not in special
         }
         self.encoding = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.runs = tiktoken.Encoding("runs", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
         ids = self.chunk(f" {word}")
@@ -49,7 +54,13 @@ class ByteTokens(dict):
         return ids
 
     def chunk(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+            # The last character of a run belongs to the word after it, if there is one.
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at : run.start()]) + self.runs.encode_ordinary(text[run.start() : end])
+            at = end
+        return np.array(ids + self.encoding.encode_ordinary(text[at:]), "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; strings of special tokens count as ordinary text."""

@@ -105,3 +105,10 @@ def test_packed_tokens_are_whole(spark, library):
         assert own.start.tolist() == [0, *np.cumsum(own.length).tolist()[:-1]]
         assert set(own.doc_tokens) == {len(ids)}
     assert pieces.groupby("sequence_id").length.sum().max() <= 2048
+
+
+@pytest.mark.parametrize("text", ["{}", "a b\n\n{}c d", "\t{}\u3000x {} y"])
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space(library, text, space):
+    text = text.replace("{}", space * 1_500_000)
+    assert np.frombuffer(BYTES.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
