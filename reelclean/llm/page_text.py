@@ -2,12 +2,16 @@
 
 A page is a row of text blocks.  A classifier's log-odds join each block to
 the content side or to the boilerplate side, and neighbouring blocks and
-blocks under one parent are joined to each other, which smooths the result.
+blocks under one parent are joined to each other, the more so the more alike
+their lengths are, which smooths the result.
 The minimum cut separates the two sides at the lowest total cost.
 
-The log-odds add what the enclosing elements say (an article, a menu, a
-comment section) and what the block's text looks like.  The weights of the
-latter are learnt from blocks whose enclosing elements leave no doubt.
+The log-odds start from what is usual on the web: prose is content, links are
+not, and some names of elements and classes say what they hold.  Nobody labels
+pages, so the classifier teaches itself: the sides that the cut gives to a
+sample of pages are the examples from which it learns what else tells the two
+apart there, such as a site's own class names.  Those lessons are limited, so
+that they settle doubtful blocks but never overrule clear ones.
 """
 
 from __future__ import annotations
@@ -15,8 +19,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
-from html import unescape
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -24,25 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelclean.llm.labels import draw
-from reelclean.session import table_path
+from reelclean.llm.page_blocks import HEADINGS, Block, blocks_of
+from reelclean.session import checkpoint_root, table_path
 
-TRAINING_PAGES = 2_000
+TRAINING_PAGES, LESSONS = 2_000, 2
+MOST_MARKS, LEAST_EXAMPLES, CAUTION = 400, 20, 5.0
 NEIGHBOUR, SIBLING = 0.4, 0.6
-SURE = 3.0
-# Weights of looks() before learning, and how many examples they are worth.
-USUAL_WEIGHTS, USUAL_EXAMPLES = (0.5, 0.4, -5.0, 1.0, -1.0), 20
-
-# Element names that end a block, and those that never hold text of their own.
-BLOCKS = frozenset(
-    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption "
-    "figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre "
-    "search section select summary table tbody td tfoot th thead tr ul".split()
-)
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CLOSED_BY_NEXT = {"p": frozenset(["p"]), "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
-                  "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]), "tr": frozenset(["tr", "td", "th"]), "option": frozenset(["option"])}
-
-# Log-odds of content that an enclosing element adds, by its name or by a word of its class, id or role.
+LIMIT = 3.0
+
+# Log-odds of content by the looks of a text: for any text, per log of its words, for its share of links, for a
+# heading, and for signs that are common in footers.
+LOOKS = {"any": 0.5, "words": 0.4, "links": -5.0, "heading": 1.0, "signs": -1.0}
+# What an enclosing element adds, by its name or by a word of its class, id or role.
 ELEMENT_ODDS = {
     "article": 4.0, "main": 3.0, "nav": -8.0, "menu": -6.0, "aside": -7.0, "footer": -7.0, "header": -2.5,
     "form": -3.5, "button": -8.0, "select": -8.0, "dialog": -7.0, "search": -8.0,
@@ -54,102 +50,69 @@ WORD_ODDS = {-8.0: (
     "subscribe toolbar widget"
 ), 3.0: "articlebody main post-body entry-content article-body"}
 HINTS = {word: odds for odds, words in WORD_ODDS.items() for word in words.split()}
+# As a part of a longer name, these may mean anything; they count only where an element holds no prose.
+DOUBTFUL = frozenset("consent navigation promotion related reply respond share sharing social".split())
+DOUBTFUL_ODDS = -8.0
+HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
-HINTED = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
-
-
-@dataclass(slots=True)
-class Block:
-    text: str
-    parent: int
-    odds: float
-    linked: int
-    heading: bool
 
-
-def element_odds(name: str, attributes: str) -> float:
-    """What an element says about the text inside it."""
+def element_says(name: str, attributes: dict[str, str]) -> tuple[float, bool, tuple[str, ...]]:
+    """Usual log-odds of content inside an element, whether its name is doubtful, and its features."""
     odds = ELEMENT_ODDS.get(name, 0.0)
-    if not attributes or name in ("html", "body"):
-        return odds
-    hints = []
-    for found in HINTED.findall(attributes):
-        for word in "".join(found).lower().split():
-            hints += [HINTS[part] for part in {word, *re.split(r"[-_]+", word)} if part in HINTS]
-    if HIDDEN.search(attributes):
+    words = [word for key in ("class", "id", "role", "itemprop") for word in attributes.get(key, "").lower().split()]
+    marks = (f"<{name}", *(f".{word}" for word in words[:8]))
+    if name in ("html", "body"):
+        return odds, False, marks
+    parts = {part for word in words if word not in HINTS for part in re.split(r"[-_]+", word)}
+    hints = [0.0, *(HINTS[word] for word in {*words, *(parts - DOUBTFUL)} if word in HINTS)]
+    if "hidden" in attributes or HIDDEN.search(attributes.get("style", "")):
         hints.append(-8.0)
-    return odds + min(hints, default=0.0) if min(hints, default=0.0) < 0 else odds + max(hints, default=0.0)
-
-
-def blocks_of(html: str | None) -> list[Block]:
-    """Text blocks of a page in order, with references decoded and white space joined."""
-    blocks: list[Block] = []
-    names, numbers, odds = [""], [0], [0.0]
-    elements = at = linked = 0
-    pieces: list[str] = []
-    in_link = False
-
-    def close_block() -> None:
-        nonlocal linked
-        text = " ".join(unescape("".join(pieces)).split())
-        if text:
-            heading = names[-1] in ("h1", "h2", "h3", "h4", "h5", "h6")
-            parent = numbers[-2] if len(numbers) > 1 else 0
-            blocks.append(Block(text, parent, odds[-1], linked, heading))
-        pieces.clear()
-        linked = 0
-
-    for token in TOKEN.finditer(html or ""):
-        if token.start() > at:
-            pieces.append(html[at : token.start()])
-            linked += in_link * (token.start() - at)
-        at = token.end()
-        if not token[3]:
-            continue
-        name, closing = token[3].lower(), bool(token[2])
-        if name == "a":
-            in_link = not closing
-        elif name == "br":
-            pieces.append(" ")
-        if name not in BLOCKS:
-            continue
-        close_block()
-        if name in EMPTY:
-            continue
-        if closing:
-            if name in names:
-                depth = len(names) - 1 - names[::-1].index(name)
-                del names[depth:], numbers[depth:], odds[depth:]
-            continue
-        while names[-1] in CLOSED_BY_NEXT.get(name, ()) or (names[-1] == "p" and name != "p"):
-            names.pop(), numbers.pop(), odds.pop()
-        elements += 1
-        names.append(name)
-        numbers.append(elements)
-        odds.append(odds[-1] + element_odds(name, token[4]))
-    pieces.append((html or "")[at:])
-    close_block()
-    return blocks
-
-
-def looks(block: Block) -> tuple[float, ...]:
-    """Features of a block's own text."""
+    return odds + (min(hints) or max(hints)), bool(parts & DOUBTFUL), marks
+
+
+def looks(block: Block) -> float:
+    """Usual log-odds of content by a block's own text."""
     text, words = block.text, block.text.count(" ") + 1
-    return (
-        1.0,
-        min(np.log1p(words), 5.0),
-        min(block.linked / len(text), 1.0),
-        float(block.heading),
-        float("©" in text or "|" in text),
-    )
+    odds = LOOKS["any"] + LOOKS["words"] * min(float(np.log1p(words)), 5.0) + LOOKS["links"] * min(block.linked / len(text), 1.0)
+    odds += LOOKS["heading"] * (block.inside[0].name in HEADINGS) + LOOKS["signs"] * ("©" in text or "|" in text)
+    return max(-LIMIT, min(LIMIT, odds))
+
+
+def marks(block: Block) -> set[str]:
+    """Names and words of the elements around a block."""
+    return {mark for element in block.inside for mark in element.marks}
+
+
+@dataclass
+class BlockScorer:
+    """Log-odds of content: the usual ones, changed by what was learnt within limits."""
+
+    learnt: dict[str, float] = field(default_factory=dict)
+
+    def odds(self, block: Block) -> float:
+        lesson = sum(self.learnt.get(mark, 0.0) for mark in marks(block))
+        doubted = block.inside[0].doubted
+        named = block.inside[0].odds + (DOUBTFUL_ODDS if doubted and not doubted.prose else 0.0)
+        return looks(block) + max(-LIMIT, min(LIMIT, lesson)) + named
+
+    def sides(self, blocks: list[Block]) -> list[bool]:
+        """Which blocks the minimum cut leaves on the side of the content."""
+        lengths = [np.log1p(block.text.count(" ") + 1) for block in blocks]
+        links: list[tuple[int, int, float]] = []
+        last: dict[int, int] = {}
+        for at, block in enumerate(blocks):
+            parent = block.inside[1].number if len(block.inside) > 1 else 0
+            for before, strength in ((at - 1, NEIGHBOUR), (last.get(parent, -1), SIBLING)):
+                if before >= 0:
+                    # A menu's entries are alike; a paragraph is no part of the menu before it.
+                    links.append((before, at, strength * float(np.exp(-abs(lengths[at] - lengths[before])))))
+            last[parent] = at
+        return content_side([self.odds(block) for block in blocks], links)
+
+    def main_text(self, html: str | None) -> str:
+        """Content blocks of one page, joined by line breaks."""
+        blocks = blocks_of(html, element_says)
+        return "\n".join(block.text for block, keep in zip(blocks, self.sides(blocks), strict=True) if keep)
 
 
 def content_side(odds: list[float], links: list[tuple[int, int, float]]) -> list[bool]:
@@ -194,33 +157,52 @@ def content_side(odds: list[float], links: list[tuple[int, int, float]]) -> list
     return settled
 
 
-def main_text(html: str | None, weights: np.ndarray) -> str:
-    """Content blocks of one page, joined by line breaks."""
-    blocks = blocks_of(html)
-    if not blocks:
-        return ""
-    odds = (np.array([looks(block) for block in blocks]) @ weights).clip(-SURE, SURE) + [b.odds for b in blocks]
-    links = [(at, at + 1, NEIGHBOUR) for at in range(len(blocks) - 1)]
-    last: dict[int, int] = {}
-    for at, block in enumerate(blocks):
-        if block.parent in last:
-            links.append((last[block.parent], at, SIBLING))
-        last[block.parent] = at
-    kept = content_side(odds.tolist(), links)
-    return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
-
-
-def learn_looks(examples: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """Logistic weights for :func:`looks`, both classes weighing the same, by Newton steps."""
-    usual = np.array(USUAL_WEIGHTS)
-    weights = usual.copy()
-    balance = np.where(content, 0.5 / max(content.sum(), 1), 0.5 / max((~content).sum(), 1)) * len(content)
+def learn(examples: np.ndarray, content: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Log-odds of content that each mark adds, by Newton steps; both sides weigh the same."""
+    change = np.zeros(examples.shape[1])
+    weight = times * np.where(content, 0.5 / times[content].sum(), 0.5 / times[~content].sum()) * times.sum()
     for _ in range(20):
-        guess = 1 / (1 + np.exp(-examples @ weights))
-        slope = examples.T @ (balance * (guess - content)) + USUAL_EXAMPLES * (weights - usual)
-        curve = (examples * (balance * guess * (1 - guess))[:, None]).T @ examples + USUAL_EXAMPLES * np.eye(len(weights))
-        weights -= np.linalg.solve(curve, slope)
-    return weights
+        guess = 1 / (1 + np.exp(-examples @ change))
+        slope = examples.T @ (weight * (guess - content)) + CAUTION * change
+        curve = (examples * (weight * guess * (1 - guess))[:, None]).T @ examples + CAUTION * np.eye(len(change))
+        change -= np.linalg.solve(curve, slope)
+    return change
+
+
+def teach(pages: DataFrame) -> BlockScorer:
+    """Learn from the sides of the blocks of some pages, given in ``html``; a page shows each kind of block once."""
+    scorer = BlockScorer()
+    for _ in range(LESSONS):
+
+        def examples(frames: Iterator[pd.DataFrame], scorer=scorer) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                rows: list[tuple] = []
+                for html in frame["html"]:
+                    blocks = blocks_of(None if pd.isna(html) else html, element_says)
+                    sides = zip(blocks, scorer.sides(blocks), strict=True)
+                    rows += {(tuple(sorted(marks(block))), side) for block, side in sides}
+                yield pd.DataFrame(rows, columns=["marks", "content"])
+
+        kinds = (
+            pages.mapInPandas(examples, "marks array<string>, content boolean")
+            .groupBy("marks", "content").agg(F.count("*").alias("times")).checkpoint()
+        )
+        common = (
+            kinds.select(F.explode("marks").alias("mark"), "times").groupBy("mark").agg(F.sum("times").alias("times"))
+            .where(F.col("times") >= LEAST_EXAMPLES).orderBy(F.desc("times"), "mark").limit(MOST_MARKS).collect()
+        )
+        place = {row["mark"]: at for at, row in enumerate(common)}
+        # Without rare marks few different examples remain.
+        kept = F.array_intersect("marks", F.array(*map(F.lit, place)).cast("array<string>"))
+        known = kinds.groupBy(kept.alias("marks"), "content").agg(F.sum("times").alias("times")).toPandas()
+        if not place or known["content"].nunique() < 2:
+            break
+        table = np.zeros((len(known), len(place)))
+        for row, found in enumerate(known["marks"]):
+            table[row, [place[mark] for mark in found]] = 1.0
+        change = learn(table, known["content"].to_numpy(bool), known["times"].to_numpy(float))
+        scorer = BlockScorer(dict(zip(place, change.tolist(), strict=True)))
+    return scorer
 
 
 def extract_text(
@@ -230,30 +212,18 @@ def extract_text(
 
     Returns one row per input row: the id column and ``text``, whose blocks
     are joined by line breaks.  It is empty for null or empty pages and for
-    pages without content.  Weights are learnt from about ``training_pages``
-    pages; without clear examples of both kinds, the usual weights stay, which
-    take prose for content and links for boilerplate.  Further input columns are not carried.
+    pages without content.  The classifier learns from about
+    ``training_pages`` pages; if all their text is of one kind, it keeps the
+    usual log-odds.  Further input columns are not carried.
     """
+    checkpoint_root(pages.sparkSession)
     rows = pages.select(F.col(id_column).alias("id"), F.col(html_column).alias("html"))
-
-    def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sure = [block for html in frame["html"] for block in blocks_of(html) if abs(block.odds) >= SURE]
-            yield pd.DataFrame({
-                "looks": pd.Series([looks(b) for b in sure], dtype=object),
-                "content": pd.Series([b.odds > 0 for b in sure], dtype=bool),
-            })
-
-    sample = draw(rows, training_pages).mapInPandas(examples, "looks array<double>, content boolean")
-    # One row per distinct look keeps the sample small however long its pages are.
-    known = sample.groupBy("looks", "content").count().toPandas()
-    weights = np.array(USUAL_WEIGHTS)
-    if known["content"].nunique() == 2:
-        weights = learn_looks(np.array(known["looks"].tolist()), known["content"].to_numpy(bool))
+    scorer = teach(draw(rows, training_pages).select("html").checkpoint())
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "text": [main_text(html, weights) for html in frame["html"]]})
+            texts = [scorer.main_text(None if pd.isna(html) else html) for html in frame["html"]]
+            yield pd.DataFrame({"id": frame["id"], "text": texts})
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInPandas(extract, f"id {kind}, text string").withColumnRenamed("id", id_column)

@@ -2,10 +2,13 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
+import pytest
 
-from reelclean.llm.page_text import blocks_of, content_side, extract_text
+from reelclean.llm.page_blocks import blocks_of
+from reelclean.llm.page_text import BlockScorer, content_side, element_says, extract_text, teach
 
 # Made-up pages.
 PLAIN = (
@@ -56,4 +59,49 @@ def test_text_without_markup_is_content(spark):
 
 
 def test_unclosed_elements_keep_their_text():
-    assert [block.text for block in blocks_of("<ul><li>a<li>b</ul><td>c<p>d")] == ["a", "b", "c", "d"]
+    assert [block.text for block in blocks_of("<ul><li>a<li>b</ul><td>c<p>d", element_says)] == ["a", "b", "c", "d"]
+
+
+LONG = "This is a paragraph that goes on for quite a while, as articles do."
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    (f"<img alt=it's><p>{LONG}</p><p>It's another one.</p>", f"{LONG}\nIt's another one."),
+    (f'<p class="a"">{LONG}</p>', LONG),
+    (f'<svg class="i"/><p>{LONG}</p><svg><text>drawn</text></svg>', LONG),
+    (f'<div class="social-history"><p>{LONG}</p><p>Short.</p></div>', f"{LONG}\nShort."),
+    (f'<article><p>{LONG}</p><div class="market-share"><p>{LONG}</p></div></article>', f"{LONG}\n{LONG}"),
+    (f'<article><p>{LONG}</p><div class="share-buttons">Share this</div></article>', LONG),
+    (f'<a title="1 > 0" href=x>Go</a><p>{LONG} 1 < 2 &lt; 3</p></ no tag><p data-a=\'"\' hidden>gone</p>', f"{LONG} 1 < 2 < 3"),
+])
+def test_faulty_and_misleading_markup(html, text):
+    assert BlockScorer().main_text(html) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "</p>", "<svg ", "<p class='", "<!--", "<script", "<title></titl", "<", "&amp"])
+def test_a_megabyte_of_open_markup_is_read_once(piece):
+    start = time.process_time()
+    BlockScorer().main_text("<p>Hello there</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
+def without_cut(blocks):
+    return [BlockScorer().odds(block) > 0 for block in blocks]
+
+
+def test_cut_finds_boilerplate_that_nothing_marks():
+    links = "".join(f"<div><a href=/{name}>{name} and more</a></div>" for name in ("News", "Shops", "Travel"))
+    page = f"<div><p>{LONG}</p><p>{LONG}</p></div><div>{links}<div>Follow us</div>{links}</div>"
+    blocks = blocks_of(page, element_says)
+    assert [b.text for b, keep in zip(blocks, without_cut(blocks)) if keep] == [LONG, LONG, "Follow us"]
+    assert BlockScorer().main_text(page) == f"{LONG}\n{LONG}"
+
+
+def test_class_names_of_a_site_are_learnt(spark):
+    # Made-up pages with a box of links that no usual name marks.
+    box = "<div class=x7><div class=x7><a href=/>More of this</a></div><div class=x7>{}</div></div>"
+    page = f"<div class=q1><p>{LONG}</p><p>{LONG}</p></div>" + box
+    scorer = teach(spark.createDataFrame([(page.format("<a href=/>Go on</a>"),)] * 90, "html string"))
+    assert scorer.learnt[".x7"] < 0 < scorer.learnt[".q1"]
+    new = page.format("Our new number is out now, have a look at it today")
+    assert BlockScorer().main_text(new) != f"{LONG}\n{LONG}" == scorer.main_text(new)
