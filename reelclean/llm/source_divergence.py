@@ -27,6 +27,7 @@ LEAST_DOCUMENTS, TOP_TERMS = 10, 10
 SHARD_TERMS, SHARD_BYTES, PASS_BYTES = 8_192, 1 << 20, 1 << 26
 BLOCK_SOURCES = 128
 COUNTED_TERMS = 1 << 19
+LANGUAGE_PARTS = 32
 
 # ASCII letters in lower case and all bytes of other characters; anything else separates terms.
 TERM_BYTES = bytes(value if value >= 128 or chr(value).isalpha() else 32 for value in range(256)).lower()
@@ -66,6 +67,13 @@ def kept_terms(rows: DataFrame, least_documents: int) -> DataFrame:
     ).drop("documents")
 
 
+def join_language(rows: DataFrame, of_language: DataFrame, spread_by: str) -> DataFrame:
+    """Join on the language, with the rows of each language spread over many tasks."""
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(spread_by), F.lit(LANGUAGE_PARTS)).cast("int"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LANGUAGE_PARTS - 1)))
+    return rows.join(of_language.withColumn("part", parts), ["lang", "part"]).drop("part")
+
+
 def place_shards(kept: DataFrame) -> DataFrame:
     """One row per shard: ``lang``, ``shards`` and ``kept`` of the language, ``shard``, ``held`` terms in it, ``terms``, ``shifts``.
 
@@ -81,7 +89,7 @@ def place_shards(kept: DataFrame) -> DataFrame:
         )
 
     return (
-        kept.join(sizes.select("lang", "kept", shards.alias("shards")), "lang")
+        join_language(kept, sizes.select("lang", "kept", shards.alias("shards")), "term")
         .withColumn("shard", F.crc32("term") % F.col("shards"))
         .groupBy("lang", "shard")
         .applyInPandas(place, "lang string, kept long, shards long, shard long, held long, terms binary, shifts binary")
@@ -93,34 +101,33 @@ def count_slots(rows: DataFrame, held: dict[str, TermSlots]) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(held)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: defaultdict[tuple, Counter] = defaultdict(Counter)
+        found: defaultdict[str, defaultdict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
         kept = 0
 
         def part() -> Iterator[pa.RecordBatch]:
-            for (lang, source), counter in found.items():
-                at, shard, slot = shared.value[lang].find(list(counter))
-                uses = np.fromiter(counter.values(), np.int64, len(counter))[at]
-                order = np.argsort(shard, kind="stable")
-                shard, slot, uses = shard[order], slot[order], uses[order]
-                numbers, starts = np.unique(shard, return_index=True)
-                ends = pa.array(np.append(starts, len(shard)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(numbers), pa.string()), pa.array([source] * len(numbers), pa.string()),
-                     pa.array(numbers), pa.ListArray.from_arrays(ends, pa.array(slot, pa.int32())),
-                     pa.ListArray.from_arrays(ends, pa.array(uses)),
-                     pa.array(np.add.reduceat(uses, starts) if len(uses) else uses)],
-                    names=["lang", "source", "shard", "slots", "uses", "total"],
-                )
+            for lang, sources in found.items():
+                slots = shared.value[lang]
+                whole = np.zeros(len(slots.stored), np.int64)
+                results: list[tuple] = []
+                for source, counter in sources.items():
+                    at, places = slots.find(list(counter))
+                    uses = np.fromiter(counter.values(), np.int64, len(counter))[at]
+                    whole[places] += uses
+                    results.append((source, places, uses))
+                results.append((None, np.flatnonzero(whole), whole[whole > 0]))
+                for source, places, uses in results:
+                    rows = slots.by_shard(places, uses)
+                    names = [pa.array([name] * rows.num_rows, pa.string()) for name in (lang, source)]
+                    yield pa.RecordBatch.from_arrays([*names, *rows.columns], names=["lang", "source", *rows.schema.names])
             found.clear()
 
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if lang in shared.value:
-                    words = terms(text)
-                    for counter in (found[lang, source], found[lang, None]):
-                        kept -= len(counter)
-                        counter.update(words)
-                        kept += len(counter)
+                    counter = found[lang][source]
+                    kept -= len(counter)
+                    counter.update(terms(text))
+                    kept += len(counter)
                     if kept > COUNTED_TERMS:
                         yield from part()
                         kept = 0
@@ -165,7 +172,7 @@ def compare_sources(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         for to, value in zip(others, divergence(share[others], share[at]).sum(1).tolist()):
             out += [(names[at], "pair", names[to], value), (names[to], "pair", names[at], value)]
     if language is not None:
-        words = (groups["terms"].iloc[language] or b"").split()
+        words = groups["terms"].iloc[language].split()
         order = np.argsort(np.argsort(np.array(words, object)))
         for at in place.values():
             more = np.flatnonzero((uses[at] > 0) & (share[at] > share[language]))
@@ -219,10 +226,11 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Da
         .groupBy("lang", "source").agg(F.sum("total").alias("size")).checkpoint()
     )
     most = groups.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
-    taking_part = groups.join(shards, "lang", "left").select(
-        "lang", "shard", "source", "size", F.coalesce("kept", F.lit(0)).alias("kept"), F.coalesce("held", F.lit(0)).alias("held"),
-        F.when(F.col("source").isNull(), F.col("terms")).alias("terms"),
-    )
+    # A language without kept terms still has pairs of sources, so it gets an empty shard.
+    without = groups.select("lang").distinct().join(shards, "lang", "left_anti")
+    nothing = without.select("lang", F.lit(0).alias("shard"), F.lit(0).alias("kept"), F.lit(0).alias("held"), F.lit(b"").alias("terms"))
+    every = shards.select("lang", "shard", "kept", "held", "terms").union(nothing)
+    taking_part = join_language(every, groups, "shard").withColumn("terms", F.when(F.col("source").isNull(), F.col("terms")))
     dense = in_blocks(taking_part.unionByName(counted.drop("total"), allowMissingColumns=True), -(-most // BLOCK_SOURCES))
     compared = dense.groupBy("lang", "shard", "low", "high").applyInPandas(
         compare_sources, "lang string, source string, part string, item string, value long"

@@ -86,14 +86,27 @@ class TermSlots:
         stored = pa.concat_arrays([pa.array(terms, pa.large_binary()) for terms, _ in held.values()])
         return cls(size, start, buckets, first_bucket, np.concatenate([shifts for _, shifts in held.values()]), stored)
 
-    def find(self, terms: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions of the known ones among ``terms``, with their shards and their slots there."""
+    def find(self, terms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the known ones among ``terms``, with their places among the stored terms."""
         shard = np.fromiter(map(crc32, terms), np.int64, len(terms)) % len(self.size)
         at = np.flatnonzero(self.size[shard])
         shard, (first, second) = shard[at], (half[at] for half in digests(terms))
         bucket = (first % self.buckets[shard].astype(np.uint64)).astype(np.int64)
         shift = self.shifts[self.first_bucket[shard] + bucket].astype(np.int64)
-        slot = np.where(shift < 0, -shift - 1, spread(first, second, shift, self.size[shard]))
+        place = self.start[shard] + np.where(shift < 0, -shift - 1, spread(first, second, shift, self.size[shard]))
         asked = pa.array(terms, pa.large_binary()).take(pa.array(at))
-        same = pc.equal(self.stored.take(pa.array(self.start[shard] + slot)), asked).to_numpy(zero_copy_only=False)
-        return at[same], shard[same], slot[same]
+        same = pc.equal(self.stored.take(pa.array(place)), asked).to_numpy(zero_copy_only=False)
+        return at[same], place[same]
+
+    def by_shard(self, places: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        """Places and their values as one row a shard: its number, the slots there, the values and their sum."""
+        order = np.argsort(places)
+        places, values = places[order], values[order]
+        held = np.flatnonzero(self.size)
+        held = held[np.argsort(self.start[held])]
+        ends = np.searchsorted(places, np.append(self.start[held], len(self.stored)))
+        slots = places - np.repeat(self.start[held], np.diff(ends))
+        sums = np.diff(np.append(0, np.cumsum(values))[ends])
+        lists = lambda numbers: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), numbers)
+        columns = [pa.array(held), lists(pa.array(slots, pa.int32())), lists(pa.array(values)), pa.array(sums)]
+        return pa.RecordBatch.from_arrays(columns, names=["shard", "slots", "uses", "total"])

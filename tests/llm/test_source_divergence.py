@@ -69,10 +69,12 @@ def test_hashes_hold_every_term_once():
             dealt[crc32(term) % shards].append(term)
         slots = term_slots.TermSlots.of(shards, {at: term_slots.place_terms(part) for at, part in dealt.items()})
         asked = [b"other", *known, b"unknown"]
-        at, shard, slot = slots.find(asked)
-        assert at.tolist() == list(range(1, count + 1))
-        for number, part in dealt.items():
-            assert sorted(slot[shard == number]) == list(range(len(part)))
+        at, places = slots.find(asked)
+        assert at.tolist() == list(range(1, count + 1)) and sorted(places) == list(range(count))
+        for row in slots.by_shard(places, np.arange(count)).to_pylist():
+            part = dealt[row["shard"]]
+            assert sorted(row["slots"]) == list(range(len(part)))
+            assert sorted(known[number] for number in row["uses"]) == sorted(part) and row["total"] == sum(row["uses"])
 
 
 def test_shares_stay_exact_for_large_counts():
