@@ -207,7 +207,7 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Da
     checkpoint_root(docs.sparkSession)
     known = lambda name: F.coalesce(name, F.lit("")).alias(name)
     rows = docs.select(known("lang"), known("source"), F.col("text").cast("binary").alias("text"))
-    shards = place_shards(kept_terms(rows, least_documents)).checkpoint()
+    shards = place_shards(kept_terms(rows, least_documents).checkpoint()).checkpoint()
     held_bytes = shards.agg(F.sum(F.length("terms") + F.length("shifts"))).first()[0] or 0
     passes = -(-held_bytes // PASS_BYTES) or 1
     counted = None
