@@ -21,6 +21,7 @@ from reelclean.functions.variants import is_array, variant_kind, variant_string
 from reelclean.operators.profile import constant_columns, null_profile, pair_density, top_values, value_counts
 from reelclean.operators.records import filter_by_keys
 from reelclean.operators.rows import differs, drop_where, rows_where
+from reelclean.operators.spelling import similar_texts
 from reelclean.plans import catalog, metadata, tables
 from reelclean.plans import film_rules as R
 
@@ -242,9 +243,8 @@ def plain_title(title: Column) -> Column:
     return F.when(short != "", short)
 
 
-def film_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metadata films with the title and year of scraped films whose key finds no metadata."""
-    meta = metadata.clean_metadata(spark, tables_dir)
+def unmatched_titles(spark: SparkSession, tables_dir: str, meta: DataFrame) -> DataFrame:
+    """``page_seq, title, plain, year`` of scraped films whose key finds no metadata."""
     record, year = F.col("record"), F.element_at("record", F.lit(R.YEAR_KEY))
     number = F.when(variant_kind(year) == "number", F.try_variant_get(year, "$", "double"))
     pages = catalog.parse_pages(tables.pages(spark, tables_dir)).records
@@ -253,16 +253,43 @@ def film_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
         variant_string(F.element_at(record, F.lit("title"))).alias("title"), number.alias("year"),
     )
     keys = meta.where(F.col("imdb_id").isNotNull()).select("imdb_id").distinct()
-    lost = films.join(keys, "imdb_id", "left_anti").select("page_seq", "title", plain_title(F.col("title")).alias("plain"), "year")
-    known = meta.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("kaggle_id"), "imdb_id", plain_title(F.col("title")).alias("plain"),
-        F.year("release_date").cast("double").alias("year"),
+    return films.join(keys, "imdb_id", "left_anti").select("page_seq", "title", plain_title(F.col("title")).alias("plain"), "year")
+
+
+def metadata_titles(meta: DataFrame) -> DataFrame:
+    """``kaggle_id, imdb_id, metadata_title, plain, year`` of metadata rows with an id."""
+    return meta.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("kaggle_id"), "imdb_id", F.col("title").alias("metadata_title"),
+        plain_title(F.col("title")).alias("plain"), F.year("release_date").cast("double").alias("year"),
     )
+
+
+def film_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata films with the title and year of scraped films whose key finds no metadata."""
+    meta = metadata.clean_metadata(spark, tables_dir)
+    lost, known = unmatched_titles(spark, tables_dir, meta), metadata_titles(meta)
     matches = lost.join(known, ["plain", "year"]).groupBy("page_seq", "title", "kaggle_id").agg(F.min("imdb_id").alias("imdb_id"))
     candidates = F.count(F.lit(1)).over(Window.partitionBy("page_seq"))
     return matches.select("page_seq", "kaggle_id", "imdb_id", "title", candidates.alias("candidates"))
 
 
+def film_title_near_matches(spark: SparkSession, tables_dir: str, edits: int = 2) -> DataFrame:
+    """Metadata films of the same year whose title is spelt slightly differently from an unmatched scraped film's.
+
+    A film that has the very same title under one of its rows is left to
+    :func:`film_title_matches`.
+    """
+    meta = metadata.clean_metadata(spark, tables_dir)
+    lost, known = unmatched_titles(spark, tables_dir, meta), metadata_titles(meta)
+    near = similar_texts(lost, known, "plain", ["year"], edits)
+    pairs = (
+        lost.withColumnRenamed("plain", "left_text").join(near, ["left_text", "year"])
+        .join(known.withColumnRenamed("plain", "right_text"), ["right_text", "year"])
+    )
+    best = pairs.groupBy("page_seq", "title", "kaggle_id").agg(F.min(F.struct("distance", "metadata_title")).alias("best"))
+    return best.where("best.distance > 0").select("page_seq", "kaggle_id", "best.distance", "title", "best.metadata_title")
+
+
 def language_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of the catalog's Language value over reconciled films; lists count as one value."""
     record, language = F.col("record"), F.element_at("record", F.lit(R.LANGUAGE_KEY))

@@ -97,14 +97,22 @@ def test_identity_components_on_tables(spark, data_dir):
     assert {k: v["component"] for k, v in got.items()} == expected
 
 
-def test_model_beats_global_mean(spark, data_dir):
+def test_model_beats_offsets_and_mean(spark, data_dir):
     d = f"{data_dir}/sf0.01"
-    scored = model.rating_prediction_model(spark, d)
     pairs = ratings.latest_per_pair(tables.ratings(spark, d))
     train, test = model.split_pairs(pairs)
     mu = train.agg(F.avg("rating")).first()[0]
-    rows = scored.select("rating", "prediction").collect()
+    rows = model.rating_prediction_model(spark, d).collect()
     assert len(rows) == test.count()
-    rmse = math.sqrt(sum((r[0] - r[1]) ** 2 for r in rows) / len(rows))
-    base = math.sqrt(sum((r[0] - mu) ** 2 for r in rows) / len(rows))
-    assert rmse < base
+    error = lambda guess: math.sqrt(sum((row["rating"] - guess(row)) ** 2 for row in rows) / len(rows))
+    assert error(lambda row: row["prediction"]) < error(lambda row: row["baseline"]) < error(lambda row: mu)
+
+
+def test_model_learns_tastes(spark):
+    """Made-up ratings: even users like even films, odd users odd ones, so every offset is near zero."""
+    pairs = spark.range(3600).selectExpr(
+        "id % 60 AS userId", "id DIV 60 AS movieId", "IF((id % 60 + id DIV 60) % 2 = 0, 4.5D, 1.5D) AS rating", "id AS timestamp"
+    )
+    train, test = model.split_pairs(pairs)
+    worst = model.score_holdout(train, test).select(F.avg(F.abs(F.col("rating") - F.col("prediction"))), F.avg(F.abs(F.col("rating") - F.col("baseline")))).first()
+    assert worst[0] < 0.5 < worst[1]
