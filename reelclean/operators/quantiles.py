@@ -10,11 +10,12 @@ frequent value never stays inside a range: it is either the answer or a border.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelclean.session import checkpoint_root
@@ -25,72 +26,64 @@ SORTED_ROWS = 100_000
 SKETCH_PARTS = 1_000
 SKETCH_ACCURACY = 10_000
 
-_RANGES = "of string, rank bigint, low double, high double, below bigint"
-
 
 @dataclass(frozen=True)
 class Range:
-    """Values strictly between two borders (null: none); ``below`` counts the column's values up to the lower one."""
+    """A column's ``rows`` values strictly between two borders (null: none), which hold the wanted ``ranks``.
+
+    ``below`` counts the column's values that come before the range.
+    """
 
     name: str
-    rank: int
     low: float | None
     high: float | None
     below: int
     rows: int
-
-    def row(self) -> tuple:
-        return self.name, self.rank, self.low, self.high, self.below
+    ranks: tuple[int, ...]
 
 
 def _inside(values: DataFrame, ranges: Sequence[Range], how: str = "inner") -> DataFrame:
-    """Each value with the ranges that hold it; there are only a few ranges for each column."""
-    table = F.broadcast(values.sparkSession.createDataFrame([r.row() for r in ranges], _RANGES))
+    """Each value with the numbers of the ranges that hold it; there are only a few ranges for each column."""
+    rows = [(number, r.name, r.low, r.high) for number, r in enumerate(ranges)]
+    table = F.broadcast(values.sparkSession.createDataFrame(rows, "range int, of string, low double, high double"))
     above = F.col("low").isNull() | (F.col("value") > F.col("low"))
     beneath = F.col("high").isNull() | (F.col("value") < F.col("high"))
     return values.join(table, (F.col("name") == F.col("of")) & above & beneath, how)
 
 
+def _borders(values: DataFrame, ranges: Sequence[Range]) -> dict[tuple[int, float, float], list[int]]:
+    """Two values around each rank, as a sketch places them: the ranks by range number and borders."""
+    parts = [part / SKETCH_PARTS for part in range(SKETCH_PARTS + 1)]
+    sketches = _inside(values, ranges).groupBy("range").agg(F.percentile_approx("value", parts, SKETCH_ACCURACY).alias("sketch"))
+    found = defaultdict(list)
+    for number, sketch in sketches.collect():
+        for rank in ranges[number].ranks:
+            part = (rank - ranges[number].below) * SKETCH_PARTS // ranges[number].rows
+            found[number, sketch[max(part - 1, 0)], sketch[min(part + 2, SKETCH_PARTS)]].append(rank)
+    return found
+
+
 def _narrowed(values: DataFrame, ranges: Sequence[Range]) -> tuple[list[Range], dict[tuple[str, int], float]]:
     """Smaller ranges, and the values of the ranks that are settled."""
-    parts = [part / SKETCH_PARTS for part in range(SKETCH_PARTS + 1)]
-    sketches = {
-        (row["of"], row["rank"]): row["sketch"]
-        for row in _inside(values, ranges).groupBy("of", "rank")
-        .agg(F.percentile_approx("value", parts, SKETCH_ACCURACY).alias("sketch")).collect()
-    }
-    borders = []
-    for r in ranges:
-        part = (r.rank - r.below) * SKETCH_PARTS // r.rows
-        sketch = sketches[r.name, r.rank]
-        borders.append((r.name, r.rank, sketch[max(part - 1, 0)], sketch[min(part + 2, SKETCH_PARTS)]))
-    table = F.broadcast(values.sparkSession.createDataFrame(borders, "of string, rank bigint, first double, second double"))
-    counts = {
-        (row["of"], row["rank"]): row
-        for row in _inside(values, ranges).join(table, ["of", "rank"]).groupBy("of", "rank", "first", "second").agg(
-            F.count_if(F.col("value") < F.col("first")).alias("before"),
-            F.count_if(F.col("value") == F.col("first")).alias("at_first"),
-            F.count_if((F.col("value") > F.col("first")) & (F.col("value") < F.col("second"))).alias("between"),
-            F.count_if((F.col("value") == F.col("second")) & (F.col("second") > F.col("first"))).alias("at_second"),
-        ).collect()
-    }
+    borders = _borders(values, ranges)
+    table = F.broadcast(values.sparkSession.createDataFrame(list(borders), "range int, first double, second double"))
+    value, first, second = F.col("value"), F.col("first"), F.col("second")
+    counted = _inside(values, ranges).join(table, "range").groupBy("range", "first", "second").agg(
+        F.count_if(value < first), F.count_if(value == first), F.count_if((value > first) & (value < second)),
+        F.count_if((value == second) & (second > first)), F.count_if(value > second),
+    )
     smaller, settled = [], {}
-    for r in ranges:
-        found = counts[r.name, r.rank]
-        first, second, below = found["first"], found["second"], r.below
-        steps = [
-            (found["before"], r.low, first), (found["at_first"], first, None), (found["between"], first, second),
-            (found["at_second"], second, None), (r.rows, second, r.high),
-        ]
-        for step, (rows, low, high) in enumerate(steps):
-            if step == 4:
-                rows = r.rows - (below - r.below)
-            if r.rank < below + rows:
-                if step in (1, 3):
-                    settled[r.name, r.rank] = low
-                else:
-                    smaller.append(Range(r.name, r.rank, low, high, below, rows))
-                break
+    for number, low, high, *counts in counted.collect():
+        whole = ranges[number]
+        below = whole.below
+        # The range falls into five steps; the second and fourth hold a border's own value only.
+        steps = ((whole.low, low), (low, low), (low, high), (high, high), (high, whole.high))
+        for step, (rows, (start, end)) in enumerate(zip(counts, steps)):
+            ranks = tuple(rank for rank in borders[number, low, high] if below <= rank < below + rows)
+            if step in (1, 3):
+                settled |= {(whole.name, rank): start for rank in ranks}
+            elif ranks:
+                smaller.append(Range(whole.name, start, end, below, rows, ranks))
             below += rows
     return smaller, settled
 
@@ -103,26 +96,29 @@ def values_at_ranks(values: DataFrame, counts: Mapping[str, int], ranks: Mapping
     """
     checkpoint_root(values.sparkSession)
     settled: dict[tuple[str, int], float] = {}
-    open_ranges = [Range(name, rank, None, None, 0, counts[name]) for name, wanted in ranks.items() for rank in sorted(set(wanted))]
-    while open_ranges:
-        few = [r for r in open_ranges if r.rows <= SORTED_ROWS]
+    ranges = [Range(name, None, None, 0, counts[name], tuple(sorted(set(wanted)))) for name, wanted in ranks.items()]
+    while ranges:
+        few = [r for r in ranges if r.rows <= SORTED_ROWS]
         if few:
-            place = (F.first("rank") - F.first("below") + 1).cast("int")
-            ordered = _inside(values, few).groupBy("of", "rank").agg(
-                F.element_at(F.sort_array(F.collect_list("value")), place).alias("value")
-            )
-            settled |= {(row["of"], row["rank"]): row["value"] for row in ordered.collect()}
-        many = [r for r in open_ranges if r.rows > SORTED_ROWS]
-        if not many:
-            break
-        open_ranges, found = _narrowed(values, many)
-        settled |= found
-        if open_ranges:
+            for number, ordered in _inside(values, few).groupBy("range").agg(_at_ranks(few)).collect():
+                settled |= {(few[number].name, rank): value for rank, value in zip(few[number].ranks, ordered)}
+        ranges = [r for r in ranges if r.rows > SORTED_ROWS]
+        if ranges:
+            ranges, found = _narrowed(values, ranges)
+            settled |= found
+        if ranges:
             # Only rows that can still matter are kept for the next pass, each of them once.
-            values = _inside(values, open_ranges, "left_semi").checkpoint()
+            values = _inside(values, ranges, "left_semi").checkpoint()
     return settled
 
 
+def _at_ranks(ranges: Sequence[Range]) -> Column:
+    """The sorted values of a group at the ranks that its range wants."""
+    places = F.array(*[F.array(*[F.lit(rank - r.below) for rank in r.ranks]) for r in ranges])
+    ordered = F.sort_array(F.collect_list("value"))
+    return F.transform(F.get(places, F.col("range")), lambda place: F.get(ordered, place.cast("int")))
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Count, mean, sample deviation, minimum, exact quantiles and maximum of numeric columns, one row each.
 

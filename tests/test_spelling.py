@@ -34,7 +34,7 @@ def test_equals_every_pair(spark, edits):
     assert similar_texts(left.limit(0), right, "text", ["year"], edits).count() == 0
 
 
-@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+@pytest.mark.parametrize("sf", ["odd", "sf0.1"])
 def test_film_titles(spark, data_dir, sf):
     folder = f"{data_dir}/{sf}"
     meta = reconcile.metadata.clean_metadata(spark, folder)
