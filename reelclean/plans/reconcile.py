@@ -243,12 +243,11 @@ def plain_title(title: Column) -> Column:
     return F.when(short != "", short)
 
 
-def unmatched_titles(spark: SparkSession, tables_dir: str, meta: DataFrame) -> DataFrame:
+def unmatched_titles(pages: DataFrame, meta: DataFrame) -> DataFrame:
     """``page_seq, title, plain, year`` of scraped films whose key finds no metadata."""
     record, year = F.col("record"), F.element_at("record", F.lit(R.YEAR_KEY))
     number = F.when(variant_kind(year) == "number", F.try_variant_get(year, "$", "double"))
-    pages = catalog.parse_pages(tables.pages(spark, tables_dir)).records
-    films = filter_by_keys(pages, any_of=R.DIRECTOR_KEYS, none_of=(R.SERIES_KEY,)).select(
+    films = filter_by_keys(catalog.parse_pages(pages).records, any_of=R.DIRECTOR_KEYS, none_of=(R.SERIES_KEY,)).select(
         "page_seq", catalog.film_key(record).alias("imdb_id"),
         variant_string(F.element_at(record, F.lit("title"))).alias("title"), number.alias("year"),
     )
@@ -267,7 +266,7 @@ def metadata_titles(meta: DataFrame) -> DataFrame:
 def film_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metadata films with the title and year of scraped films whose key finds no metadata."""
     meta = metadata.clean_metadata(spark, tables_dir)
-    lost, known = unmatched_titles(spark, tables_dir, meta), metadata_titles(meta)
+    lost, known = unmatched_titles(tables.pages(spark, tables_dir), meta), metadata_titles(meta)
     matches = lost.join(known, ["plain", "year"]).groupBy("page_seq", "title", "kaggle_id").agg(F.min("imdb_id").alias("imdb_id"))
     candidates = F.count(F.lit(1)).over(Window.partitionBy("page_seq"))
     return matches.select("page_seq", "kaggle_id", "imdb_id", "title", candidates.alias("candidates"))
@@ -280,7 +279,7 @@ def film_title_near_matches(spark: SparkSession, tables_dir: str, edits: int = 2
     :func:`film_title_matches`.
     """
     meta = metadata.clean_metadata(spark, tables_dir)
-    lost, known = unmatched_titles(spark, tables_dir, meta), metadata_titles(meta)
+    lost, known = unmatched_titles(tables.pages(spark, tables_dir), meta), metadata_titles(meta)
     near = similar_texts(lost, known, "plain", ["year"], edits)
     pairs = (
         lost.withColumnRenamed("plain", "left_text").join(near, ["left_text", "year"])

@@ -40,7 +40,7 @@ def test_film_titles(spark, data_dir, sf):
     meta = reconcile.metadata.clean_metadata(spark, folder)
     known = reconcile.metadata_titles(meta).dropna(subset=["plain", "year"]).collect()
     best = {}
-    for film in reconcile.unmatched_titles(spark, folder, meta).dropna(subset=["plain", "year"]).collect():
+    for film in reconcile.unmatched_titles(reconcile.tables.pages(spark, folder), meta).dropna(subset=["plain", "year"]).collect():
         for m in known:
             if m["year"] == film["year"] and abs(len(m["plain"]) - len(film["plain"])) <= 2:
                 found = (edit_distance(film["plain"], m["plain"]), m["metadata_title"])
