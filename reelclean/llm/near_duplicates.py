@@ -7,9 +7,10 @@ weight, at rising ranks.  A text keeps darts up to a rank that makes about
 coordinates and keeps the earliest dart of each.  Two texts agree in a
 coordinate with a probability equal to their weighted Jaccard similarity.
 
-Bands of coordinates give candidates.  Within a band, texts are linked to the
-smallest one and not to each other.  Every link is then checked on the full
-shingle sets, and connected components of the remaining links are the groups.
+Bands of coordinates give candidates.  Within a band, texts are first linked to
+the smallest one, and every link is checked on the full shingle sets.  Where one
+fails, all texts of the band are compared with each other.  Connected components
+of the similar pairs are the groups.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BANDS, BAND_ROWS = 20, 6
 COORDINATES = BANDS * BAND_ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 BATCH_ROWS = 500
+TILE_TEXTS, TILE_BYTES, CHUNK_CELLS = 1_024, 1 << 25, 1 << 22
 
 
 def mix(value: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
@@ -119,15 +121,20 @@ def sketch(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(convert, "key binary, bands array<long>")
 
 
-def candidate_links(sketches: DataFrame) -> DataFrame:
-    """``(a, b)``: texts that share a band with a smaller one, which is ``b``."""
+def shared_bands(sketches: DataFrame) -> DataFrame:
+    """``(band, key, b, n)``: the texts of every band that ``n`` > 1 texts share, with the smallest one, ``b``."""
     members = sketches.select("key", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return members.join(shared, "band").where(F.col("key") != F.col("b")).select(F.col("key").alias("a"), "b").distinct()
+    shared = members.groupBy("band").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1")
+    return members.join(shared, "band")
+
+
+def candidate_links(shared: DataFrame) -> DataFrame:
+    """``(a, b)``: texts that share a band with a smaller one, which is ``b``."""
+    return shared.where(F.col("key") != F.col("b")).select(F.col("key").alias("a"), "b").distinct()
 
 
-def similar_links(links: DataFrame, texts: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
-    """Links whose texts have at least the given weighted Jaccard similarity.
+def shingle_sets(texts: DataFrame, chosen: DataFrame, links: DataFrame) -> DataFrame:
+    """``(key, strips)`` for every text that has a link.
 
     ``chosen`` names one row of ``texts`` for each key by its ``mark``.  Joining
     on both spreads the copies of a common text over all tasks.
@@ -138,6 +145,17 @@ def similar_links(links: DataFrame, texts: DataFrame, chosen: DataFrame, similar
             rows = [strips(text).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["key", "strips"])
 
+    linked = links.select(F.col("a").alias("key")).union(links.select("b")).distinct()
+    wanted = chosen.join(linked, "key", "left_semi")
+    return (
+        texts.join(wanted, ["key", "mark"], "left_semi").select("key", "text")
+        .mapInArrow(shingle, "key binary, strips binary").dropDuplicates(["key"])
+    )
+
+
+def similar_links(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links whose texts have at least the given weighted Jaccard similarity."""
+
     def compare(batches):
         for batch in batches:
             kept = []
@@ -147,19 +165,72 @@ def similar_links(links: DataFrame, texts: DataFrame, chosen: DataFrame, similar
                 kept.append(both >= similarity * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(kept))
 
-    linked = links.select(F.col("a").alias("key")).union(links.select("b")).distinct()
-    wanted = chosen.join(linked, "key", "left_semi")
-    shingled = (
-        texts.join(wanted, ["key", "mark"], "left_semi").select("key", "text")
-        .mapInArrow(shingle, "key binary, strips binary").dropDuplicates(["key"]).checkpoint()
-    )
-    left = shingled.select(F.col("key").alias("a"), F.col("strips").alias("left"))
-    right = shingled.select(F.col("key").alias("b"), F.col("strips").alias("right"))
+    left = sets.select(F.col("key").alias("a"), F.col("strips").alias("left"))
+    right = sets.select(F.col("key").alias("b"), F.col("strips").alias("right"))
     return links.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
         compare, "a binary, b binary"
     )
 
 
+def spanning_links(texts: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Compare every pair of texts; enough of the similar pairs to connect all that they connect."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    _, column, uses = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    row, common = np.repeat(np.arange(len(texts)), sizes), uses > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both, width = np.zeros((len(texts), len(texts)), np.float32), max(CHUNK_CELLS // len(texts), 1)
+    for start in range(0, int(common.sum()), width):
+        low, high = np.searchsorted(column, [start, start + width])
+        cells = np.zeros((len(texts), min(width, int(common.sum()) - start)), np.float32)
+        cells[row[low:high], column[low:high] - start] = 1
+        both += cells @ cells.T
+    alike = both >= similarity * (sizes[:, None] + sizes - both)
+    links, waiting = [], np.ones(len(texts), bool)
+    for first in range(len(texts)):
+        reached = [first] if waiting[first] else []
+        waiting[first] = False
+        for text in reached:
+            found = np.flatnonzero(alike[text] & waiting).tolist()
+            waiting[found] = False
+            reached += found
+            links += [(text, other) for other in found]
+    return links
+
+
+def links_within_bands(shared: DataFrame, similar: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts of a band where some text is not similar to the smallest one.
+
+    Such texts may still be similar to each other, so all pairs of the band are
+    compared.  A large band is dealt over tiles, and every two tiles meet in one group.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        keys = group.column("key").to_pylist()
+        texts = [np.frombuffer(row, np.uint64) for row in group.column("strips").to_pylist()]
+        links = spanning_links(texts, similarity)
+        return pa.table(
+            {"a": pa.array([keys[a] for a, _ in links], pa.binary()), "b": pa.array([keys[b] for _, b in links], pa.binary())}
+        )
+
+    apart = shared.where((F.col("n") > 2) & (F.col("key") != F.col("b"))).select("band", F.col("key").alias("a"), "b")
+    open_bands = apart.join(similar, ["a", "b"], "left_anti").select("band").distinct()
+    members = shared.select("band", "key").join(open_bands, "band", "left_semi").join(
+        sets.select("key", F.octet_length("strips").alias("size")), "key"
+    )
+    needed = F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_BYTES)
+    tiles = members.groupBy("band").agg(F.ceil(needed).cast("int").alias("tiles"))
+    own, other = F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int"), F.col("other")
+    return (
+        members.drop("size").join(tiles, "band")
+        .select("band", "key", "tiles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+        .where((F.col("own") != other) | (F.col("tiles") == 1))
+        .select("band", "key", F.least("own", other).alias("low"), F.greatest("own", other).alias("high"))
+        .join(sets, "key").groupBy("band", "low", "high").applyInArrow(compare, "a binary, b binary").distinct()
+    )
+
+
 def group_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -182,8 +253,11 @@ def group_copies(
     chosen = members.where("worded").groupBy("key").agg(F.min("mark").alias("mark"), F.min("id").alias("id")).checkpoint()
 
     sketches = sketch(texts.select("key", "text")).where(F.size("bands") > 0).dropDuplicates(["key"]).checkpoint()
-    links = candidate_links(sketches).checkpoint()
-    similar = similar_links(links, texts, chosen.select("key", "mark"), similarity)
+    shared = shared_bands(sketches).checkpoint()
+    links = candidate_links(shared).checkpoint()
+    sets = shingle_sets(texts, chosen.select("key", "mark"), links).checkpoint()
+    similar = similar_links(links, sets, similarity).checkpoint()
+    similar = similar.union(links_within_bands(shared, similar, sets, similarity))
     groups = connected_components(similar, "a", "b").withColumnRenamed("node", "key")
 
     # Groups are settled on distinct texts.  Written results keep the joins free of

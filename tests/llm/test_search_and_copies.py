@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from reelclean.llm import near_duplicates as copies
 from reelclean.llm import vector_search as search
@@ -87,3 +88,19 @@ def test_groups_equal_brute_force(spark):
     assert kept.columns == docs.columns
     assert kept.count() == len(set(parent)) + 3
     assert copies.keep_one_copy(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tile", [1_024, 7])
+def test_copies_that_differ_from_the_smallest_are_linked(spark, monkeypatch, tile):
+    monkeypatch.setattr(copies, "TILE_TEXTS", tile)
+    draw = random.Random(4)
+    base = [f"w{at}" for at in range(100)]
+    texts = [" ".join(base)]
+    for at in range(40):
+        changed = list(base)
+        for place in draw.sample(range(5, 95, 10), 2):
+            changed[place] = f"other{at}"
+        texts.append(" ".join(changed))
+    # Each copy is similar to the first text, and hardly any two copies are similar.
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row["class_id"] for row in copies.group_copies(docs).collect()} == {0}
