@@ -104,3 +104,9 @@ def test_copies_that_differ_from_the_smallest_are_linked(spark, monkeypatch, til
     # Each copy is similar to the first text, and hardly any two copies are similar.
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {row["class_id"] for row in copies.group_copies(docs).collect()} == {0}
+
+
+def test_spanning_links_connect_what_all_pairs_connect(monkeypatch):
+    monkeypatch.setattr(copies, "CHUNK_CELLS", 64)
+    texts = [copies.strips(text) for text in ("a b c d e f g h i j", "z", "a b c d e f g h i k", "x b c d e f g h i k", "z z")]
+    assert copies.spanning_links(texts, 0.7) == [(0, 2), (2, 3)]
