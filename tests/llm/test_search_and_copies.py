@@ -110,3 +110,10 @@ def test_spanning_links_connect_what_all_pairs_connect(monkeypatch):
     monkeypatch.setattr(copies, "CHUNK_CELLS", 64)
     texts = [copies.strips(text) for text in ("a b c d e f g h i j", "z", "a b c d e f g h i k", "x b c d e f g h i k", "z z")]
     assert copies.spanning_links(texts, 0.7) == [(0, 2), (2, 3)]
+
+
+def test_one_copy_of_a_group_around_a_larger_text_is_kept(spark):
+    base = [f"w{at}" for at in range(100)]
+    texts = [base, *([*base[:at], f"other{at}", *base[at + 1 :]][: 100 - at % 3] for at in range(5, 95, 3))]
+    docs = spark.createDataFrame([(at, " ".join(words)) for at, words in enumerate(texts)], "doc_id long, text string")
+    assert [row["doc_id"] for row in copies.keep_one_copy(docs, similarity=0.88).collect()] == [0]
