@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import calendar
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from reelclean.sources.delimited import read_dirty_csv, read_typed_csv
 from reelclean.sources.records import read_record_arrays
 
 DEFAULT_DATABASE = "film_store"
+BATCHES_AT_A_TIME = 16
 INCREMENTS_TABLE = "film_increments.ratings"
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
@@ -118,19 +120,16 @@ def file_batches(spark: SparkSession, path: str, batches: int) -> dict[str, list
     A name depends on the files' paths, sizes and times, so a changed file
     makes another batch.  Only file names reach the driver.
     """
-    about = ("file_path", "file_size", "file_modification_time")
-    files = (
-        spark.read.schema(tables.RATINGS_SCHEMA).parquet(path)
-        .select(*(F.col(f"_metadata.{name}").alias(name) for name in about)).distinct().orderBy("file_path").collect()
-    )
-    share = sum(file["file_size"] for file in files) / batches
+    # This format lists files without opening them.
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime").orderBy("path").collect()
+    share = sum(file["length"] for file in files) / batches
     groups: dict[int, list] = {}
     before = 0
     for file in files:
         groups.setdefault(int(before / share), []).append(file)
-        before += file["file_size"]
+        before += file["length"]
     return {
-        hashlib.sha1(repr(group).encode()).hexdigest()[:16]: [file["file_path"] for file in group]
+        hashlib.sha1(repr(group).encode()).hexdigest()[:16]: [file["path"] for file in group]
         for group in groups.values()
     }
 
@@ -144,18 +143,21 @@ def resumable_load(
     is written to its own folder under ``stage``, and Spark marks the folder
     when the write has committed.  A restart skips marked batches and writes
     the others again in full, whatever the number of batches was before.
+    Several batches are written at a time, since one alone may have too few
+    files to keep a cluster busy.
     When every batch is staged, the table is replaced from the staged rows in
     one job.  ``stop_after`` stops the load after so many new batches.
     """
-    folders = []
-    for name, files in file_batches(spark, path, batches).items():
-        folder = f"{stage}/{name}"
-        if not path_exists(spark, f"{folder}/_SUCCESS"):
-            if stop_after == 0:
-                raise LoadStopped(f"{len(folders)} batches committed")
-            stop_after = stop_after and stop_after - 1
-            spark.read.schema(tables.RATINGS_SCHEMA).parquet(*files).write.mode("overwrite").parquet(folder)
-        folders.append(folder)
+    folders = {f"{stage}/{name}": files for name, files in file_batches(spark, path, batches).items()}
+    waiting = [folder for folder in folders if not path_exists(spark, f"{folder}/_SUCCESS")]
+
+    def write(folder: str) -> None:
+        spark.read.schema(tables.RATINGS_SCHEMA).parquet(*folders[folder]).write.mode("overwrite").parquet(folder)
+
+    with ThreadPoolExecutor(BATCHES_AT_A_TIME) as pool:
+        list(pool.map(write, waiting[:stop_after]))
+    if stop_after is not None and stop_after < len(waiting):
+        raise LoadStopped(f"{len(folders) - len(waiting) + stop_after} batches committed")
     staged = spark.read.schema(tables.RATINGS_SCHEMA)
     rows = staged.parquet(*folders) if folders else no_ratings(spark)
     store.replace_rows(rows, table)

@@ -3,8 +3,10 @@
 import os
 import subprocess
 import sys
+import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelclean.plans import loads, tables
@@ -41,6 +43,7 @@ def test_restart_in_a_new_process(spark, scratch):
     _ratings(spark).repartition(6).write.parquet(path)
     stopped = """
 import sys
+import threading
 from pyspark.sql import SparkSession
 from reelclean.plans import loads
 spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
@@ -64,6 +67,20 @@ except loads.LoadStopped:
     assert other["rows_stored"] == 6
 
 
+def test_batches_are_written_side_by_side(spark, scratch, monkeypatch):
+    path = f"{scratch}/together/film_ratings.parquet"
+    _ratings(spark).repartition(3).write.parquet(path)
+    together, write = threading.Barrier(3, timeout=30), DataFrameWriter.parquet
+
+    def wait_for_the_others(self, folder, *options):
+        together.wait()
+        write(self, folder, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", wait_for_the_others)
+    report = loads.resumable_load(spark, path, "load_tests.together", f"{scratch}/stage_together", batches=3).first()
+    assert tuple(report) == (6, 6)
+
+
 def test_failed_replace_keeps_the_old_rows(spark):
     from reelclean.sources import store
 
