@@ -44,8 +44,8 @@ def ratings_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ratings_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct rating row once, from the ratings stream."""
     stream, folder = _ratings(spark, "ratings_stream_dedup", tables_dir)
-    rstream.append_stream(rstream.dedup_stream(stream), f"{folder}/out", f"{folder}/checkpoint")
-    return spark.read.schema(RATINGS_SCHEMA).parquet(f"{folder}/out")
+    rstream.write_first_arrivals(stream, f"{folder}/first_arrivals", f"{folder}/first_arrivals_checkpoint")
+    return spark.read.schema(RATINGS_SCHEMA).parquet(f"{folder}/first_arrivals").select(*rstream.RATING_COLUMNS)
 
 
 def ratings_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

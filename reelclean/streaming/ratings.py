@@ -125,11 +125,32 @@ def dedup_stream(stream: DataFrame) -> DataFrame:
     """Each distinct rating row once, at its first arrival, however late a repeat comes.
 
     The seen-row state is unbounded by design (no repeat may pass); use the
-    RocksDB state store provider for large state.
+    RocksDB state store provider for large state, or :func:`write_first_arrivals`.
     """
     return stream.dropDuplicates(list(RATING_COLUMNS))
 
 
+def write_first_arrivals(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write each distinct rating row to ``out/epoch=<id>`` of the micro-batch in which it first arrives.
+
+    The rows written so far are the seen-row state, so it survives restarts and
+    need not fit in memory.  A replayed batch is compared with older ones only
+    and replaces itself.
+    """
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        # Rows are dealt out first: repeats are rare, so tasks would collect whole files before they send them.
+        rows = batch.select(*RATING_COLUMNS).repartition(*RATING_COLUMNS).distinct()
+        if number:
+            written = batch.sparkSession.read.schema(f"{RATINGS_SCHEMA}, epoch bigint").parquet(out)
+            seen = written.where(F.col("epoch") < number).alias("seen")
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in RATING_COLUMNS]
+            rows = rows.alias("new").join(seen, same, "left_anti")
+        rows.write.mode("overwrite").parquet(f"{out}/epoch={number}")
+
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch), available_now)
+
+
 def daily_counts(stream: DataFrame, watermark: str = "2 days") -> DataFrame:
     """Ratings per UTC day; rows later than the watermark allows are discarded.
 

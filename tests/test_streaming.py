@@ -94,6 +94,16 @@ def test_load_and_dedup(spark, arrivals, scratch):
         assert _sorted(got.collect()) == _sorted(expected.collect()), name
 
 
+def test_first_arrivals_pass_once(spark, scratch):
+    folder = f"{scratch}/first"
+    early, late = (1, 10, 4.0, 5), (2, None, None, 7)
+    for number, rows in enumerate([[early, early, late], [late, (1, 10, 4.0, 6)], [early]]):
+        spark.createDataFrame(rows, tables.RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        rstream.write_first_arrivals(rstream.ratings_stream(spark, f"{folder}/in"), f"{folder}/out", f"{folder}/checkpoint")
+        got = spark.read.parquet(f"{folder}/out").where(f"epoch = {number}").drop("epoch")
+        assert _sorted(map(tuple, got.collect())) == _sorted([[early, late], [(1, 10, 4.0, 6)], []][number])
+
+
 def test_catalog_ingest(spark, data_dir, scratch):
     src = f"{data_dir}/odd"
     out = f"{scratch}/ingest"
