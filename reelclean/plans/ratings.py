@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelclean.functions.casts import integer_text
 from reelclean.functions.time import utc_date, utc_month, utc_wall_clock, utc_year
 from reelclean.operators.profile import describe_numeric, histogram
+from reelclean.operators.rows import dense_index
 from reelclean.plans import film_rules as R
 from reelclean.plans import metadata, reconcile, tables
 from reelclean.session import checkpoint_root
@@ -361,23 +362,34 @@ def film_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_yearly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre and UTC year: ratings, films, users and mean rating; films without a genre under null.
 
-    Ratings are first summed per film, year and user, so only those sums are
-    repeated for each genre of a film.
+    Ratings are summed per film and year, so only those sums are repeated for
+    each genre of a film.  Users are counted apart: a rating travels to its user
+    with the number of its film's set of genres, and unfolds there.
     """
+    checkpoint_root(spark)
     nested = metadata.metadata_nested_values(spark, tables_dir)
     genres = (
         nested.where((F.col("field") == "genres") & F.col("name").isNotNull())
         .groupBy(F.col("kaggle_id").alias("movieId")).agg(F.collect_set("name").alias("genres"))
     )
-    sums = usable(tables.ratings(spark, tables_dir)).groupBy(
-        "movieId", utc_year(F.col("timestamp")).alias("year"), "userId"
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    return (
-        sums.join(genres, "movieId", "left").withColumn("genre", F.explode_outer("genres"))
-        .groupBy("genre", "year").agg(
-            F.sum("n").alias("ratings"), F.count_distinct("movieId").alias("films"),
-            F.count_distinct("userId").alias("users"), (F.sum("s") / F.sum("n")).alias("mean_rating"),
-        )
+    genres = genres.withColumn("genres", F.array_sort("genres")).checkpoint()
+    sets = dense_index(genres, "genres", "set").checkpoint()
+    film_sets = genres.join(sets, "genres").select("movieId", "set")
+    rated = usable(tables.ratings(spark, tables_dir)).withColumn("year", utc_year(F.col("timestamp")))
+    films = (
+        rated.groupBy("movieId", "year").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+        .join(genres, "movieId", "left")
+        .select(F.explode_outer("genres").alias("genre"), "year", "n", "s", F.lit(1).alias("film"), F.lit(0).alias("user"))
+    )
+    users = (
+        rated.where(F.col("userId").isNotNull()).join(film_sets, "movieId", "left").select("userId", "year", "set")
+        .repartition("userId").distinct()
+        .join(F.broadcast(sets), "set", "left").select("userId", "year", F.explode_outer("genres").alias("genre")).distinct()
+        .select("genre", "year", F.lit(0).alias("n"), F.lit(0.0).alias("s"), F.lit(0).alias("film"), F.lit(1).alias("user"))
+    )
+    return films.unionByName(users).groupBy("genre", "year").agg(
+        F.sum("n").alias("ratings"), F.sum("film").alias("films"), F.sum("user").alias("users"),
+        (F.sum("s") / F.sum("n")).alias("mean_rating"),
     )
 
 

@@ -32,3 +32,8 @@ def test_plan_is_native(spark, data_dir, name):
         if op == "ArrowEvalPython" and name in LITERAL_JOBS:
             continue
         assert op not in plan, (name, op)
+
+
+def test_genre_counts_do_not_copy_ratings(spark, data_dir):
+    plan = ratings.genre_yearly_ratings(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Expand" not in plan
