@@ -166,8 +166,12 @@ GROUP BY userId
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user: rows, rated rows, distinct films, mean rating, first/last time and active days."""
-    r = tables.ratings(spark, tables_dir)
+    """Per user: rows, rated rows, distinct films, mean rating, first/last time and active days.
+
+    Users are dealt out before anything is counted: their films and days hardly
+    repeat within a file, so a task would hold nearly all rows of its file.
+    """
+    r = tables.ratings(spark, tables_dir).repartition("userId")
     return r.groupBy("userId").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("rating").alias("rated"),

@@ -34,6 +34,12 @@ def test_plan_is_native(spark, data_dir, name):
         assert op not in plan, (name, op)
 
 
+def test_users_are_dealt_out_before_their_rows_multiply(spark, data_dir):
+    """Distinct counts copy every row, so no task should do that to a whole file."""
+    plan = ratings.user_activity(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan.partition("Expand")[2]
+
+
 def test_genre_counts_do_not_copy_ratings(spark, data_dir):
     plan = ratings.genre_yearly_ratings(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "Expand" not in plan
