@@ -7,10 +7,11 @@ weight, at rising ranks.  A text keeps darts up to a rank that makes about
 coordinates and keeps the earliest dart of each.  Two texts agree in a
 coordinate with a probability equal to their weighted Jaccard similarity.
 
-Bands of coordinates give candidates.  Within a band, texts are first linked to
-the smallest one, and every link is checked on the full shingle sets.  Where one
-fails, all texts of the band are compared with each other.  Connected components
-of the similar pairs are the groups.
+Bands of coordinates give candidates.  They are short enough that two texts with a
+similarity of 0.8 share none of them only once in about seven million pairs.
+Within a band, texts are first linked to the smallest one, and every link is
+checked on the full shingle sets.  Where one fails, all texts of the band are
+compared with each other.  Connected components of the similar pairs are the groups.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from reelclean.session import checkpoint_root, table_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 20, 6
+BANDS, BAND_ROWS = 30, 4
 COORDINATES = BANDS * BAND_ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 BATCH_ROWS = 500

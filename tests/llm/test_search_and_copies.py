@@ -53,6 +53,13 @@ def test_signature_estimates_weighted_similarity():
         assert abs((one == two).mean() - true) < 0.17
 
 
+def test_texts_just_similar_enough_share_a_band():
+    strips = np.random.default_rng(5).integers(0, 2**63, (4_000, 222)).astype(np.uint64)
+    # 178 of 222 strips in common: a similarity of 0.802.
+    one, two = (copies.bands(copies.signatures(list(side))) for side in (strips[:, :200], strips[:, 22:]))
+    assert (one == two).any(axis=1).all()
+
+
 def test_groups_equal_brute_force(spark):
     draw = random.Random(3)
     texts = []
