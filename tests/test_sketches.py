@@ -116,3 +116,13 @@ def test_model_learns_tastes(spark):
     train, test = model.split_pairs(pairs)
     worst = model.score_holdout(train, test).select(F.avg(F.abs(F.col("rating") - F.col("prediction"))), F.avg(F.abs(F.col("rating") - F.col("baseline")))).first()
     assert worst[0] < 0.5 < worst[1]
+
+
+def test_pairs_are_not_moved_to_their_films(spark, data_dir):
+    pairs = model.latest_per_pair(tables.ratings(spark, f"{data_dir}/sf0.001")).checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = model.with_offsets(pairs, model.bias_baseline(pairs, rounds=2), "level")._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin [userId" in plan and "SortMergeJoin [movieId" not in plan
