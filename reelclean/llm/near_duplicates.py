@@ -9,9 +9,10 @@ coordinate with a probability equal to their weighted Jaccard similarity.
 
 Bands of coordinates give candidates.  They are short enough that two texts with a
 similarity of 0.8 share none of them only once in about seven million pairs.
-Within a band, texts are first linked to the smallest one, and every link is
-checked on the full shingle sets.  Where one fails, all texts of the band are
-compared with each other.  Connected components of the similar pairs are the groups.
+Within a band, texts are first linked to the smallest one, their hub, and every link
+is checked on the full shingle sets.  Where one fails, all texts of the hub are compared
+with each other, once for all its bands.  Connected components of the similar pairs are
+the groups.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelclean.operators.graph import connected_components
@@ -122,16 +123,15 @@ def sketch(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(convert, "key binary, bands array<long>")
 
 
-def shared_bands(sketches: DataFrame) -> DataFrame:
-    """``(band, key, b, n)``: the texts of every band that ``n`` > 1 texts share, with the smallest one, ``b``."""
+def candidate_links(sketches: DataFrame) -> DataFrame:
+    """``(a, b)``: every text with the smallest text, ``b``, of each band that it shares."""
+    # A running minimum needs one shuffle and never holds a whole band.
+    in_band = Window.partitionBy("band").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     members = sketches.select("key", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return members.join(shared, "band")
-
-
-def candidate_links(shared: DataFrame) -> DataFrame:
-    """``(a, b)``: texts that share a band with a smaller one, which is ``b``."""
-    return shared.where(F.col("key") != F.col("b")).select(F.col("key").alias("a"), "b").distinct()
+    return (
+        members.select(F.col("key").alias("a"), F.first("key").over(in_band).alias("b"))
+        .where("a != b").distinct()
+    )
 
 
 def shingle_sets(texts: DataFrame, chosen: DataFrame, links: DataFrame) -> DataFrame:
@@ -200,11 +200,30 @@ def spanning_links(texts: list[np.ndarray], similarity: float) -> list[tuple[int
     return links
 
 
-def links_within_bands(shared: DataFrame, similar: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between texts of a band where some text is not similar to the smallest one.
+def dealt_around_hubs(links: DataFrame, similar: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(hub, key, low, high)``: the texts to compare around each hub that some text is not similar to.
 
-    Such texts may still be similar to each other, so all pairs of the band are
-    compared.  A large band is dealt over tiles, and every two tiles meet in one group.
+    Many texts are dealt over tiles, and every two tiles meet in one group, ``low`` and ``high``.
+    """
+    crowded = links.groupBy("b").agg(F.count("*").alias("n")).where("n > 1")
+    hubs = links.join(similar, ["a", "b"], "left_anti").select("b").distinct().join(crowded, "b", "left_semi").checkpoint()
+    around = links.join(hubs, "b", "left_semi").select(F.col("b").alias("hub"), F.col("a").alias("key"))
+    members = around.union(hubs.select("b", "b")).join(sizes, "key")
+    needed = F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_BYTES)
+    tiles = members.groupBy("hub").agg(F.ceil(needed).cast("int").alias("tiles"))
+    own, other = F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int"), F.col("other")
+    return (
+        members.drop("size").join(tiles, "hub")
+        .select("hub", "key", "tiles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+        .where((F.col("own") != other) | (F.col("tiles") == 1))
+        .select("hub", "key", F.least("own", other).alias("low"), F.greatest("own", other).alias("high"))
+    )
+
+
+def links_around_hubs(links: DataFrame, similar: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts with the same hub where some text is not similar to it.
+
+    Such texts may still be similar to each other, so all pairs around the hub are compared.
     """
 
     def compare(group: pa.Table) -> pa.Table:
@@ -215,21 +234,8 @@ def links_within_bands(shared: DataFrame, similar: DataFrame, sets: DataFrame, s
             {"a": pa.array([keys[a] for a, _ in links], pa.binary()), "b": pa.array([keys[b] for _, b in links], pa.binary())}
         )
 
-    apart = shared.where((F.col("n") > 2) & (F.col("key") != F.col("b"))).select("band", F.col("key").alias("a"), "b")
-    open_bands = apart.join(similar, ["a", "b"], "left_anti").select("band").distinct()
-    members = shared.select("band", "key").join(open_bands, "band", "left_semi").join(
-        sets.select("key", F.octet_length("strips").alias("size")), "key"
-    )
-    needed = F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_BYTES)
-    tiles = members.groupBy("band").agg(F.ceil(needed).cast("int").alias("tiles"))
-    own, other = F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int"), F.col("other")
-    return (
-        members.drop("size").join(tiles, "band")
-        .select("band", "key", "tiles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-        .where((F.col("own") != other) | (F.col("tiles") == 1))
-        .select("band", "key", F.least("own", other).alias("low"), F.greatest("own", other).alias("high"))
-        .join(sets, "key").groupBy("band", "low", "high").applyInArrow(compare, "a binary, b binary").distinct()
-    )
+    dealt = dealt_around_hubs(links, similar, sets.select("key", F.octet_length("strips").alias("size")))
+    return dealt.join(sets, "key").groupBy("hub", "low", "high").applyInArrow(compare, "a binary, b binary").distinct()
 
 
 def group_copies(
@@ -254,11 +260,10 @@ def group_copies(
     chosen = members.where("worded").groupBy("key").agg(F.min("mark").alias("mark"), F.min("id").alias("id")).checkpoint()
 
     sketches = sketch(texts.select("key", "text")).where(F.size("bands") > 0).dropDuplicates(["key"]).checkpoint()
-    shared = shared_bands(sketches).checkpoint()
-    links = candidate_links(shared).checkpoint()
+    links = candidate_links(sketches).checkpoint()
     sets = shingle_sets(texts, chosen.select("key", "mark"), links).checkpoint()
     similar = similar_links(links, sets, similarity).checkpoint()
-    similar = similar.union(links_within_bands(shared, similar, sets, similarity))
+    similar = similar.union(links_around_hubs(links, similar, sets, similarity))
     groups = connected_components(similar, "a", "b").withColumnRenamed("node", "key")
 
     # Groups are settled on distinct texts.  Written results keep the joins free of

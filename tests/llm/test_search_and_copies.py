@@ -113,6 +113,15 @@ def test_copies_that_differ_from_the_smallest_are_linked(spark, monkeypatch, til
     assert {row["class_id"] for row in copies.group_copies(docs).collect()} == {0}
 
 
+def test_texts_around_a_hub_are_compared_once_for_all_bands(spark):
+    # Ten texts share 30 bands with the first one, and one of them is not similar to it.
+    sketches = spark.createDataFrame([(bytes([at]), list(range(30))) for at in range(11)], "key binary, bands array<long>")
+    links = copies.candidate_links(sketches)
+    sizes = links.select("a").union(links.select("b")).distinct().selectExpr("a AS key", "80 AS size")
+    assert copies.dealt_around_hubs(links, links.where("a != X'05'"), sizes).count() == 11
+    assert copies.dealt_around_hubs(links, links, sizes).count() == 0
+
+
 def test_spanning_links_connect_what_all_pairs_connect(monkeypatch):
     monkeypatch.setattr(copies, "CHUNK_CELLS", 64)
     texts = [copies.strips(text) for text in ("a b c d e f g h i j", "z", "a b c d e f g h i k", "x b c d e f g h i k", "z z")]
