@@ -77,7 +77,8 @@ class SuffixTree:
         place = spelling.place[alive]
         code = (found[alive] - self.first[level]) * BYTES + spelling.octets[place - level - 1]
         keys, inverse = np.unique(code * BYTES + spelling.octets[place], return_inverse=True)
-        return keys, np.bincount(inverse, counts[spelling.word[alive]], len(keys))
+        # Without any context the sums would be whole numbers.
+        return keys, np.bincount(inverse, counts[spelling.word[alive]], len(keys)).astype(float)
 
     def add_root(self, keys: np.ndarray, counts: np.ndarray) -> None:
         totals = np.ones(BYTES)

@@ -1,14 +1,17 @@
 """Likelihood of whole texts under a suffix-tree language model and a word-count baseline.
 
-Word counts come from every training document.  The tree is grown on the
-distinct words with their counts, one Spark job a level, and every distinct
-word is scored once.  Texts then look up common words in a table of bounded
-size; their other words are joined with the full table.
+Two trees make the model.  One spells words: it is grown on the distinct words
+of all training documents with their counts, and every distinct word is scored
+once.  Texts then look up common words in a table of bounded size; their other
+words are joined with the full table.  The other tree is grown on the training
+texts themselves and predicts each word from the words before it, starting from
+what the first tree and the counts give the word alone.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelclean.llm.labels import in_fold
+from reelclean.llm.phrase_tree import PhraseTree
 from reelclean.llm.suffix_tree import END, SuffixTree
 from reelclean.session import checkpoint_root, table_path
 
@@ -25,6 +29,8 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 LEVELS, LEAST_SHARE = 8, 2e-6
 COMMON_WORDS = 1 << 18
 COUNTED_WORDS = 1 << 19
+EARLIER_WORDS, LEAST_PHRASE_SHARE = 4, 1e-5
+SLOTS, BATCH_ROWS = 1 << 18, 1_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -122,6 +128,52 @@ def common_words(words: DataFrame, most: int) -> DataFrame:
     return words.where(F.lit(False) if least is None else size >= least)
 
 
+def numbered_texts(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Small batches whose last column holds the numbered words of each text: the batch, all words in a row and sizes."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            part = batch.slice(start, BATCH_ROWS)
+            words = part.columns[-1]
+            yield part, words.flatten().to_numpy().astype(np.int64), words.value_lengths().to_numpy().astype(np.int64)
+
+
+def grow_phrases(texts: DataFrame, chances: np.ndarray, total: int, least: float) -> PhraseTree:
+    """Grow the tree of earlier words on the numbered ``words`` of training texts.
+
+    Only phrases that occur ``least`` times count, so no level has more than
+    ``total / least`` of them.  All phrases are first added up in a fixed
+    number of slots; those in a slot below ``least`` need no count of their own.
+    """
+    tree = PhraseTree(chances)
+    slot = lambda keys: ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
+    for _ in range(EARLIER_WORDS):
+
+        def fill(batches, tree=tree):
+            sums = np.zeros(SLOTS, np.int64)
+            for _, words, sizes in numbered_texts(batches):
+                sums += np.bincount(slot(tree.longer_phrases(words, sizes)), minlength=SLOTS)
+            used = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], names=["key", "n"])
+
+        def often(counts):
+            sums = texts.select("words").mapInArrow(counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+            return sums.where(F.col("n") >= least).toPandas().sort_values("key")
+
+        full = np.zeros(SLOTS, bool)
+        full[often(fill)["key"].to_numpy(np.int64)] = True
+
+        def count(batches, tree=tree, full=full):
+            for _, words, sizes in numbered_texts(batches):
+                keys = tree.longer_phrases(words, sizes)
+                keys, counts = np.unique(keys[full[slot(keys)]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
+
+        found = often(count)
+        if not tree.add_level(found["key"].to_numpy(np.int64), found["n"].to_numpy(float), total):
+            break
+    return tree
+
+
 def score_texts(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_common: int = COMMON_WORDS
 ) -> DataFrame:
@@ -139,39 +191,50 @@ def score_texts(
     counted = count_words(rows).checkpoint()
     train_tokens, vocabulary = counted.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
     words = score_words(counted, grow_tree(counted), max(train_tokens, 1), vocabulary + 1).checkpoint()
-    common = common_words(words, most_common).toPandas()
+    common = common_words(words, most_common).toPandas().sort_values(["seen", "word"], ascending=False)
     places = dict(zip(map(bytes, common["word"]), range(len(common))))
     # The last row stands for words that are not in the table.
     values = np.zeros((len(common) + 1, 3))
     values[:-1] = np.column_stack([common["seen"] > 0, np.log10(common["seen"].to_numpy(float) + 1), common["chance"]])
     shared = docs.sparkSession.sparkContext.broadcast((places, values))
+    # A phrase is no more frequent than its words, so only frequent words keep a number of their own.
+    least = max(2.0, LEAST_PHRASE_SHARE * train_tokens)
+    frequent = int((common["seen"] >= least).sum())
 
     def look_up(batches):
         places, values = shared.value
         number = TaskContext.get().partitionId() << 36
         for batch in batches:
-            sums, sizes, rare = [], [], []
+            sums, sizes, rare, numbers = [], [], [], []
             for text in batch.column(2).to_pylist():
                 words = tokens(text)
-                found = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
+                found = np.fromiter(map(places.get, words, repeat(len(places))), np.int32, len(words))
                 sums.append(values[found].sum(0))
                 sizes.append(len(words))
-                rare.append([words[at] for at in np.flatnonzero(found < 0).tolist()])
+                rare.append([words[at] for at in np.flatnonzero(found == len(places)).tolist()])
+                numbers.append(np.minimum(found, frequent))
             known, base, chance = np.array(sums).reshape(-1, 3).T
             row = pa.array(number + np.arange(len(sizes)))
             number += len(sizes)
             yield pa.RecordBatch.from_arrays(
                 [row, batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(known), pa.array(base),
-                 pa.array(chance), pa.array(rare, pa.list_(pa.binary()))],
-                names=["row", "id", "held_out", "n_tokens", "known", "base", "chance", "rare"],
+                 pa.array(chance), pa.array(rare, pa.list_(pa.binary())), pa.array(numbers, pa.list_(pa.int32()))],
+                names=["row", "id", "held_out", "n_tokens", "known", "base", "chance", "rare", "words"],
             )
 
     kind = rows.schema["id"].dataType.simpleString()
     schema = (
         f"row long, id {kind}, held_out boolean, n_tokens long, known double, base double, chance double, "
-        "rare array<binary>"
+        "rare array<binary>, words array<int>"
     )
     texts = rows.mapInArrow(look_up, schema).checkpoint()
+    tree = grow_phrases(texts.where("NOT held_out"), values[:frequent, 2], max(train_tokens, 1), least)
+
+    def add_contexts(batches):
+        for part, words, sizes in numbered_texts(batches):
+            chance = part.column("chance").to_numpy() + tree.text_gains(words, sizes)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-2], pa.array(chance)], names=part.schema.names[:-1])
+
     rest = (
         texts.select("row", F.explode("rare").alias("word")).join(words, "word")
         .groupBy("row").agg(
@@ -180,9 +243,12 @@ def score_texts(
             F.sum("chance").alias("more_chance"),
         )
     )
+    in_context = texts.select("row", "id", "held_out", "n_tokens", "known", "base", "chance", "words").mapInArrow(
+        add_contexts, schema.partition(", rare")[0]
+    )
     unit = float(np.log10(train_tokens + vocabulary + 1))
     plus = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
-    return texts.drop("rare").join(rest, "row", "left").select(
+    return in_context.join(rest, "row", "left").select(
         F.col("id").alias(id_column), "held_out", "n_tokens",
         plus("known").cast("long").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
